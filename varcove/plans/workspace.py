@@ -1,0 +1,49 @@
+"""Where jobs write: a folder under the session's shared checkpoint folder.
+
+On a cluster ``spark.checkpoint.dir`` names a folder every executor and the
+driver can reach; jobs put their tables and exports below it, one new folder
+and one new database per run, so runs never collide and never delete anything
+they did not create.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import SparkSession
+
+from varcove.functions.names import quote_ident, sql_string
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The shared folder from ``spark.checkpoint.dir``.
+
+    Only a local-mode session without the setting gets a fresh temporary folder
+    of its own; a cluster session without it is an error.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if folder:
+        return folder.rstrip("/")
+    sc = spark.sparkContext
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="varcove-"))
+    return sc.getCheckpointDir().rstrip("/")
+
+
+def new_run_folder(spark: SparkSession, label: str) -> str:
+    """A new, unused folder for one run of a job."""
+    return f"{shared_folder(spark)}/varcove/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def new_database(spark: SparkSession, label: str) -> tuple[str, str]:
+    """A new database with its own location; returns (name, run folder)."""
+    folder = new_run_folder(spark, label)
+    name = f"varcove_{label}_{uuid.uuid4().hex[:12]}"
+    spark.sql(
+        f"CREATE DATABASE {quote_ident(name)} LOCATION {sql_string(folder + '/warehouse')}"
+    )
+    return name, folder
