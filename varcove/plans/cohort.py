@@ -33,10 +33,17 @@ _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 @contextmanager
 def dynamic_partition_overwrite(spark: SparkSession) -> Iterator[None]:
-    """Within the block, an overwrite replaces only the partitions it writes."""
+    """Within the block, an overwrite replaces only the partitions it writes.
+
+    ``spark`` must be the session that runs the write (inside a streaming
+    ``foreachBatch`` that is the batch's own session). The mode is checked
+    before yielding, because a static overwrite would empty the whole table.
+    """
     old = spark.conf.get(_OVERWRITE_MODE)
     spark.conf.set(_OVERWRITE_MODE, "dynamic")
     try:
+        if spark.conf.get(_OVERWRITE_MODE).lower() != "dynamic":
+            raise RuntimeError("dynamic partition overwrite could not be enabled")
         yield
     finally:
         spark.conf.set(_OVERWRITE_MODE, old)
@@ -84,12 +91,18 @@ class CohortTable:
         )
         return self
 
+    def _fresh(self, name: str) -> DataFrame:
+        # Writes from another session (a streaming batch runs on a clone) leave
+        # this session's cached file listing stale; refresh before reading.
+        self.spark.catalog.refreshTable(name)
+        return self.spark.table(name)
+
     def read(self) -> DataFrame:
         """Rows in cohort column order (the partition column is stored last)."""
-        return self.spark.table(self.name).select(*self.columns)
+        return self._fresh(self.name).select(*self.columns)
 
     def sample_ids(self) -> DataFrame:
-        return sample_ids(self.spark.table(self.name), self.key)
+        return sample_ids(self._fresh(self.name), self.key)
 
     def _ensure_managed(self) -> None:
         table = self.spark.catalog.getTable(self.name)
@@ -122,7 +135,7 @@ class CohortTable:
         commit, so a failure while computing ``rows`` removes nothing.
         """
         staged = self._table_order(rows.select(*self.columns)).hint("rebalance", self.key)
-        with dynamic_partition_overwrite(self.spark):
+        with dynamic_partition_overwrite(staged.sparkSession):
             staged.write.insertInto(self.name, overwrite=True)
 
     def delete_sample(self, sample_id: str) -> None:
@@ -142,7 +155,7 @@ class CohortTable:
 
     def _load_marks(self, load_id: str) -> set[str]:
         rows = (
-            self.spark.table(self.ledger)
+            self._fresh(self.ledger)
             .where((F.col("load_id") == load_id) & F.col("sample_id").isNull())
             .select("kind").distinct().collect()
         )
@@ -150,7 +163,7 @@ class CohortTable:
 
     def _ledger_samples(self, load_id: str) -> DataFrame:
         return (
-            self.spark.table(self.ledger)
+            self._fresh(self.ledger)
             .where((F.col("load_id") == load_id) & (F.col("kind") == "sample"))
             .select(F.col("sample_id").alias(self.key))
         )
@@ -172,7 +185,7 @@ class CohortTable:
             return self._ledger_samples(load_id)
         if "planned" not in marks:
             new_ids = anti_join_new_samples(
-                rows.select(self.key).distinct(), self.spark.table(self.name), self.key
+                rows.select(self.key).distinct(), self._fresh(self.name), self.key
             )
             plan = new_ids.select(
                 F.lit(load_id).alias("load_id"), F.col(self.key).alias("sample_id"),

@@ -59,7 +59,7 @@ def read_vcf_files(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame
     name = F.col("_metadata.file_name")
     # The metadata file name is URL-encoded; keep a literal '+' while decoding.
     decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    row = F.monotonically_increasing_id().bitwise_and(F.lit(_PARTITION_ROW_MASK))
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit(_PARTITION_ROW_MASK))
     line_no = F.shiftleft(F.col("_metadata.file_block_start"), _ROWS_PER_SPLIT_BITS) + row
     modified = F.col("_metadata.file_modification_time")
     return raw.select(
