@@ -75,3 +75,40 @@ def valued(entries: Column) -> Column:
 def first_value(entries: Column, key: str) -> Column:
     """Value of the first entry whose key equals ``key`` (entries pre-filtered)."""
     return F.get(F.filter(entries, lambda e: e["key"] == F.lit(key)), 0)["value"]
+
+
+
+# Stands in for the key of an INFO flag (an item without '='), which has no value.
+_FLAG = "\u0000"
+
+
+def info_items(info: Column) -> Column:
+    """The INFO field split on ';' (null for a null field)."""
+    return F.split(info, ";", -1)
+
+
+def info_keys_lower(info: Column) -> Column:
+    """Lower-cased key of every INFO item, aligned with ``info_items``.
+
+    Flags get a key no lookup can equal, since they carry no value; ``'.'`` is
+    a lone flag, so it yields no values either.
+    """
+    flags_marked = F.regexp_replace(info, r"(?<=^|;)[^;=]*(?=;|$)", _FLAG)
+    return F.split(F.lower(F.regexp_replace(flags_marked, "=[^;]*", "")), ";", -1)
+
+
+def info_value(items: Column, keys_lower: Column, key: str) -> Column:
+    """Value of the first INFO item with ``key`` and a '=': text up to any second '='."""
+    position = F.array_position(keys_lower, F.lit(key))
+    item = F.get(items, (position - 1).cast("int"))
+    return F.when(position > 0, F.substring_index(F.substring_index(item, "=", 2), "=", -1))
+
+
+def format_value(format_keys_lower: Column, sample_values: Column, key: str) -> Column:
+    """Value paired with the first FORMAT key equal to ``key`` (keys pre-lowered).
+
+    A later repeat of the key sits further right, so when the first occurrence
+    lacks a value every later one does too.
+    """
+    position = F.array_position(format_keys_lower, F.lit(key))
+    return F.when(position > 0, F.get(sample_values, (position - 1).cast("int")))

@@ -84,34 +84,33 @@ def conflicting_attribute_values(lines: DataFrame) -> DataFrame:
     """(record, lower-cased key) pairs carrying two or more distinct values.
 
     ``kept_value`` is the first non-null value in attribute order, the one the
-    flattening keeps; ``n_values`` counts the distinct non-null values.
+    flattening keeps; ``n_values`` counts the distinct non-null values. Each
+    record's distinct (key, value) pairs are sorted, so a key with two values
+    shows as two neighbouring pairs; no shuffle and no pairwise comparison.
     """
     records = split_vcf_records(lines)
     entries = valued(lower_keys(attribute_entries(F.col("info"), F.col("format"), F.col("sample"))))
-    with_entries = records.select("file_name", "line_no", entries.alias("e"))
-    e = F.col("e")
-    conflicts = F.array_distinct(
-        F.transform(
-            F.filter(
-                e,
-                lambda x: F.exists(
-                    e, lambda y: (y["key"] == x["key"]) & (y["value"] != x["value"])
-                ),
-            ),
-            lambda x: x["key"],
-        )
+    with_pairs = records.select(
+        "file_name",
+        "line_no",
+        entries.alias("e"),
+        F.array_sort(
+            F.array_distinct(F.transform(entries, lambda x: F.struct(x["key"], x["value"])))
+        ).alias("p"),
     )
-    flagged = with_entries.select("file_name", "line_no", "e", conflicts.alias("keys")).where(
-        F.size("keys") > 0
+    p = F.col("p")
+    neighbours = F.filter(
+        F.sequence(F.lit(0), F.size(p) - 2),
+        lambda i: F.get(p, i)["key"] == F.get(p, i + 1)["key"],
     )
-    per_key = flagged.select("file_name", "line_no", "e", F.explode("keys").alias("key"))
-    same_key = F.filter(F.col("e"), lambda y: y["key"] == F.col("key"))
-    return per_key.select(
+    keys = F.array_distinct(F.transform(neighbours, lambda i: F.get(p, i)["key"]))
+    flagged = with_pairs.where(
+        F.size(p) > F.size(F.array_distinct(F.transform(p, lambda x: x["key"])))
+    ).select("file_name", "line_no", "e", "p", F.explode(keys).alias("key"))
+    return flagged.select(
         "file_name",
         "line_no",
         "key",
-        F.get(same_key, 0)["value"].alias("kept_value"),
-        F.size(F.array_distinct(F.transform(same_key, lambda y: y["value"])))
-        .cast("bigint")
-        .alias("n_values"),
+        F.get(F.filter(F.col("e"), lambda y: y["key"] == F.col("key")), 0)["value"].alias("kept_value"),
+        F.size(F.filter(p, lambda y: y["key"] == F.col("key"))).cast("bigint").alias("n_values"),
     )

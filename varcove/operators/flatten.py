@@ -11,7 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varcove.functions.attributes import attribute_entries, first_value, lower_keys, valued
+from varcove.functions.attributes import (
+    attribute_entries,
+    format_value,
+    info_items,
+    info_keys_lower,
+    info_value,
+)
 from varcove.functions.names import col
 from varcove.schema import COHORT_KEYS, IDENTITY_COLUMNS
 from varcove.sources.vcf import split_vcf_records
@@ -66,16 +72,28 @@ def discover_attribute_keys(lines: DataFrame) -> DataFrame:
 
 
 def _record_values(records: DataFrame, keys: list[str]) -> DataFrame:
-    """Per record: identity, order and the first non-null value of each key."""
-    with_entries = records.select(
+    """Per record: identity, order and the first non-null value of each key.
+
+    Values are looked up with code-generated string and array functions (no
+    lambdas), each FORMAT and sample field split once per record.
+    """
+    split = records.select(
         *IDENTITY_COLUMNS,
         F.struct("line_no", "file_name").alias("_ord"),
-        valued(lower_keys(_entries(records))).alias("_entries"),
+        info_items(F.col("info")).alias("_items"),
+        info_keys_lower(F.col("info")).alias("_ikeys"),
+        F.split(F.lower(F.col("format")), ":", -1).alias("_fkeys"),
+        F.split(F.col("sample"), ":", -1).alias("_fvals"),
     )
-    return with_entries.select(
+    items, ikeys = F.col("_items"), F.col("_ikeys")
+    fkeys, fvals = F.col("_fkeys"), F.col("_fvals")
+    return split.select(
         *IDENTITY_COLUMNS,
         "_ord",
-        *[first_value(F.col("_entries"), k).alias(k) for k in keys],
+        *[
+            F.coalesce(info_value(items, ikeys, k), format_value(fkeys, fvals, k)).alias(k)
+            for k in keys
+        ],
     )
 
 
