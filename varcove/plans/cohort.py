@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from varcove.functions.names import quote_ident, sql_string
 from varcove.operators.merge import anti_join_new_samples, rows_of_samples, sample_ids
+from varcove.plans.workspace import shared_folder
 from varcove.schema import COHORT_COLUMNS, cohort_ddl
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
@@ -168,7 +169,9 @@ class CohortTable:
             .select(F.col("sample_id").alias(self.key))
         )
 
-    def merge_new_samples(self, rows: DataFrame, load_id: str | None = None) -> DataFrame:
+    def merge_new_samples(
+        self, rows: DataFrame, load_id: str | None = None, materialize: bool = True
+    ) -> DataFrame:
         """Insert all rows of every sample the cohort does not hold yet.
 
         A sample with even one cohort row is skipped whole; existing rows are
@@ -176,7 +179,14 @@ class CohortTable:
         is written, so calling again with the same ``load_id`` after a stop
         finishes that load without adding a row twice. Creates the table if
         absent. Returns the ids of the samples this load inserts.
+
+        With ``materialize`` the rows are checkpointed first (to the shared
+        checkpoint folder), so the plan and the insert read them once computed
+        rather than recomputing the batch.
         """
+        if materialize:
+            shared_folder(self.spark)
+            rows = rows.checkpoint()
         self.create(if_absent=True)
         self._ensure_ledger()
         load_id = load_id or uuid.uuid4().hex

@@ -16,7 +16,7 @@ from varcove.operators.flatten import pivot_attributes, vcf_to_wide
 from varcove.operators.merge import anti_join_new_samples, rows_of_samples
 from varcove.plans import exports, ingest, staged as staged_plan
 from varcove.plans.cohort import CohortTable
-from varcove.plans.workspace import new_database
+from varcove.plans.workspace import new_database, shared_folder
 from varcove.schema import COHORT_COLUMNS, COHORT_KEYS
 from varcove.sources.tables import read_table
 
@@ -99,7 +99,8 @@ def run_replace_samples_from_files(spark: SparkSession, tables_dir: str) -> Data
 
 def run_blocked_samples_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines, cohort = _tables(spark, tables_dir, "vcf_lines", "cohort_variants")
-    return compare.blocked_samples_report(ingest.batch_rows(lines), cohort)
+    shared_folder(spark)
+    return compare.blocked_samples_report(ingest.batch_rows(lines).checkpoint(), cohort)
 
 
 def run_staged_vs_cohort_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
