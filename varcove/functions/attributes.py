@@ -7,8 +7,9 @@ first and any second '=' (null for a flag such as ``DB``), and an INFO field of
 sample's ':'-separated values; a key with no value is dropped and surplus values
 are ignored. FORMAT values are never split again.
 
-The helpers work inside one row with higher-order functions, so attributes are
-looked up without exploding records into one row per attribute.
+The helpers work inside one row, so attributes are looked up without exploding
+records into one row per attribute. ``record_values`` finds many keys at once
+with code-generated string and array functions inside a single lambda.
 """
 
 from __future__ import annotations
@@ -72,12 +73,6 @@ def valued(entries: Column) -> Column:
     return F.filter(entries, lambda e: e["value"].isNotNull())
 
 
-def first_value(entries: Column, key: str) -> Column:
-    """Value of the first entry whose key equals ``key`` (entries pre-filtered)."""
-    return F.get(F.filter(entries, lambda e: e["key"] == F.lit(key)), 0)["value"]
-
-
-
 # Stands in for the key of an INFO flag (an item without '='), which has no value.
 _FLAG = "\u0000"
 
@@ -97,18 +92,53 @@ def info_keys_lower(info: Column) -> Column:
     return F.split(F.lower(F.regexp_replace(flags_marked, "=[^;]*", "")), ";", -1)
 
 
-def info_value(items: Column, keys_lower: Column, key: str) -> Column:
-    """Value of the first INFO item with ``key`` and a '=': text up to any second '='."""
-    position = F.array_position(keys_lower, F.lit(key))
+def _as_column(key) -> Column:
+    return key if isinstance(key, Column) else F.lit(key)
+
+
+def info_value(items: Column, keys_lower: Column, key) -> Column:
+    """Value of the first INFO item with ``key`` and a '=': text up to any second '='.
+
+    ``key`` is a string or a string column; a missing key gives null.
+    """
+    position = F.array_position(keys_lower, _as_column(key))
     item = F.get(items, (position - 1).cast("int"))
-    return F.when(position > 0, F.substring_index(F.substring_index(item, "=", 2), "=", -1))
+    return F.substring_index(F.substring_index(item, "=", 2), "=", -1)
 
 
-def format_value(format_keys_lower: Column, sample_values: Column, key: str) -> Column:
+def format_value(format_keys_lower: Column, sample_values: Column, key) -> Column:
     """Value paired with the first FORMAT key equal to ``key`` (keys pre-lowered).
 
     A later repeat of the key sits further right, so when the first occurrence
-    lacks a value every later one does too.
+    lacks a value every later one does too. A missing key gives null.
     """
-    position = F.array_position(format_keys_lower, F.lit(key))
-    return F.when(position > 0, F.get(sample_values, (position - 1).cast("int")))
+    position = F.array_position(format_keys_lower, _as_column(key))
+    return F.get(sample_values, (position - 1).cast("int"))
+
+
+def record_values(info: Column, fmt: Column, sample: Column, keys: list[str]) -> Column:
+    """Array of the first non-null value of each of ``keys`` (INFO, then FORMAT).
+
+    The split fields are built once per record as the single element of an
+    outer ``transform``, so the optimizer cannot copy their computation into
+    the per-key lookups.
+    """
+    parts = F.array(
+        F.struct(
+            info_items(info).alias("items"),
+            info_keys_lower(info).alias("ikeys"),
+            F.split(F.lower(fmt), ":", -1).alias("fkeys"),
+            F.split(sample, ":", -1).alias("fvals"),
+        )
+    )
+    wanted = F.array(*[F.lit(k) for k in keys])
+    per_record = F.transform(
+        parts,
+        lambda p: F.transform(
+            wanted,
+            lambda k: F.coalesce(
+                info_value(p["items"], p["ikeys"], k), format_value(p["fkeys"], p["fvals"], k)
+            ),
+        ),
+    )
+    return F.get(per_record, 0)

@@ -6,7 +6,7 @@ run inside each row with higher-order functions, so they need no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varcove.functions.attributes import attribute_entries, lower_keys, valued
@@ -28,35 +28,41 @@ def _has_repeat(keys):
 def record_problems(records: DataFrame) -> DataFrame:
     """Records (with ``n_fields``) plus ``problems``, a sorted array of codes."""
     info, fmt, sample, pos = F.col("info"), F.col("format"), F.col("sample"), F.col("pos")
-    info_items = F.when(info.isNotNull() & (info != "."), F.split(info, ";", -1))
-    info_keys = F.transform(info_items, lambda x: F.substring_index(x, "=", 1))
-    format_keys = F.split(fmt, ":", -1)
-    sample_values = F.split(sample, ":", -1)
-    checks = {
-        "few_fields": F.col("n_fields") < 8,
-        "bad_pos": F.coalesce(~pos.rlike("^[0-9]+$"), F.lit(True))
-        | (pos.try_cast("decimal(38,0)") == 0),
-        "info_dot": info == ".",
-        "empty_value": F.exists(info_items, lambda x: x.endswith("="))
-        | (fmt.isNotNull() & F.exists(sample_values, lambda v: v == "")),
-        "extra_equals": F.exists(
-            info_items, lambda x: F.size(F.split(x, "=", -1)) > 2
-        ),
-        "repeated_key": _has_repeat(info_keys) | _has_repeat(format_keys),
-        "no_sample": fmt.isNotNull() & sample.isNull(),
-        "format_length": fmt.isNotNull() & sample.isNotNull()
-        & (F.size(format_keys) != F.size(sample_values)),
-    }
-    flags = [F.when(F.coalesce(checks[c], F.lit(False)), F.lit(c)) for c in PROBLEM_CODES]
-    return records.withColumn("problems", F.array_compact(F.array(*flags)))
+    parsed = F.struct(
+        F.when(info.isNotNull() & (info != "."), F.split(info, ";", -1)).alias("items"),
+        F.split(fmt, ":", -1).alias("fkeys"),
+        F.split(sample, ":", -1).alias("fvals"),
+    )
+
+    def codes(p: Column) -> Column:
+        items, fkeys, fvals = p["items"], p["fkeys"], p["fvals"]
+        info_keys = F.transform(items, lambda x: F.substring_index(x, "=", 1))
+        checks = {
+            "few_fields": F.col("n_fields") < 8,
+            "bad_pos": F.coalesce(~pos.rlike("^[0-9]+$"), F.lit(True))
+            | (pos.try_cast("decimal(38,0)") == 0),
+            "info_dot": info == ".",
+            "empty_value": F.exists(items, lambda x: x.endswith("="))
+            | (fmt.isNotNull() & F.exists(fvals, lambda v: v == "")),
+            "extra_equals": F.exists(items, lambda x: F.size(F.split(x, "=", -1)) > 2),
+            "repeated_key": _has_repeat(info_keys) | _has_repeat(fkeys),
+            "no_sample": fmt.isNotNull() & sample.isNull(),
+            "format_length": fmt.isNotNull() & sample.isNotNull()
+            & (F.size(fkeys) != F.size(fvals)),
+        }
+        flags = [F.when(F.coalesce(checks[c], F.lit(False)), F.lit(c)) for c in PROBLEM_CODES]
+        return F.array_compact(F.array(*flags))
+
+    return records.withColumn("problems", _once(parsed, codes))
 
 
 def validate_records(lines: DataFrame) -> DataFrame:
     """Records with at least one shape problem and their sorted problem codes."""
     checked = record_problems(split_vcf_records(lines, keep_line=True))
-    return checked.where(F.size("problems") > 0).select(
-        "file_name", "line_no", "sample_id", "problems"
-    )
+    # A generator rather than a filter: a filter on ``problems`` would be pushed
+    # below the parsing and parse every record twice.
+    found = F.filter(F.array(F.col("problems")), lambda a: F.size(a) > 0)
+    return checked.select("file_name", "line_no", "sample_id", F.explode(found).alias("problems"))
 
 
 def duplicate_site_records(lines: DataFrame) -> DataFrame:
@@ -80,6 +86,40 @@ def duplicate_site_records(lines: DataFrame) -> DataFrame:
     )
 
 
+def _once(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` computed once per row.
+
+    The value is the single element of an outer ``transform``; referencing it
+    through the lambda variable keeps the optimizer from copying its
+    computation into every use inside nested lambdas.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def _conflicts(e: Column) -> Column:
+    """Per record: ``struct(key, kept_value, n_values)`` for each conflicting key."""
+
+    def from_pairs(p: Column) -> Column:
+        neighbours = F.filter(
+            F.sequence(F.lit(0), F.size(p) - 2),
+            lambda i: F.get(p, i)["key"] == F.get(p, i + 1)["key"],
+        )
+        keys = F.array_distinct(F.transform(neighbours, lambda i: F.get(p, i)["key"]))
+        return F.transform(
+            keys,
+            lambda k: F.struct(
+                k.alias("key"),
+                F.get(F.filter(e, lambda y: y["key"] == k), 0)["value"].alias("kept_value"),
+                F.size(F.filter(p, lambda y: y["key"] == k)).cast("bigint").alias("n_values"),
+            ),
+        )
+
+    pairs = F.array_sort(
+        F.array_distinct(F.transform(e, lambda x: F.struct(x["key"].alias("key"), x["value"].alias("value"))))
+    )
+    return _once(pairs, from_pairs)
+
+
 def conflicting_attribute_values(lines: DataFrame) -> DataFrame:
     """(record, lower-cased key) pairs carrying two or more distinct values.
 
@@ -90,27 +130,6 @@ def conflicting_attribute_values(lines: DataFrame) -> DataFrame:
     """
     records = split_vcf_records(lines)
     entries = valued(lower_keys(attribute_entries(F.col("info"), F.col("format"), F.col("sample"))))
-    with_pairs = records.select(
-        "file_name",
-        "line_no",
-        entries.alias("e"),
-        F.array_sort(
-            F.array_distinct(F.transform(entries, lambda x: F.struct(x["key"], x["value"])))
-        ).alias("p"),
-    )
-    p = F.col("p")
-    neighbours = F.filter(
-        F.sequence(F.lit(0), F.size(p) - 2),
-        lambda i: F.get(p, i)["key"] == F.get(p, i + 1)["key"],
-    )
-    keys = F.array_distinct(F.transform(neighbours, lambda i: F.get(p, i)["key"]))
-    flagged = with_pairs.where(
-        F.size(p) > F.size(F.array_distinct(F.transform(p, lambda x: x["key"])))
-    ).select("file_name", "line_no", "e", "p", F.explode(keys).alias("key"))
-    return flagged.select(
-        "file_name",
-        "line_no",
-        "key",
-        F.get(F.filter(F.col("e"), lambda y: y["key"] == F.col("key")), 0)["value"].alias("kept_value"),
-        F.size(F.filter(p, lambda y: y["key"] == F.col("key"))).cast("bigint").alias("n_values"),
+    return records.select(
+        "file_name", "line_no", F.inline(_once(entries, _conflicts))
     )

@@ -11,13 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varcove.functions.attributes import (
-    attribute_entries,
-    format_value,
-    info_items,
-    info_keys_lower,
-    info_value,
-)
+from varcove.functions.attributes import attribute_entries, record_values
 from varcove.functions.names import col
 from varcove.schema import COHORT_KEYS, IDENTITY_COLUMNS
 from varcove.sources.vcf import split_vcf_records
@@ -74,26 +68,18 @@ def discover_attribute_keys(lines: DataFrame) -> DataFrame:
 def _record_values(records: DataFrame, keys: list[str]) -> DataFrame:
     """Per record: identity, order and the first non-null value of each key.
 
-    Values are looked up with code-generated string and array functions (no
-    lambdas), each FORMAT and sample field split once per record.
+    All keys are looked up in one array expression (code-generated string and
+    array functions inside one lambda); 24 separate lookup columns would make a
+    generated method too large for the JIT to compile.
     """
-    split = records.select(
-        *IDENTITY_COLUMNS,
-        F.struct("line_no", "file_name").alias("_ord"),
-        info_items(F.col("info")).alias("_items"),
-        info_keys_lower(F.col("info")).alias("_ikeys"),
-        F.split(F.lower(F.col("format")), ":", -1).alias("_fkeys"),
-        F.split(F.col("sample"), ":", -1).alias("_fvals"),
+    values = record_values(F.col("info"), F.col("format"), F.col("sample"), keys)
+    with_values = records.select(
+        *IDENTITY_COLUMNS, F.struct("line_no", "file_name").alias("_ord"), values.alias("_values")
     )
-    items, ikeys = F.col("_items"), F.col("_ikeys")
-    fkeys, fvals = F.col("_fkeys"), F.col("_fvals")
-    return split.select(
+    return with_values.select(
         *IDENTITY_COLUMNS,
         "_ord",
-        *[
-            F.coalesce(info_value(items, ikeys, k), format_value(fkeys, fvals, k)).alias(k)
-            for k in keys
-        ],
+        *[F.get(F.col("_values"), i).alias(k) for i, k in enumerate(keys)],
     )
 
 

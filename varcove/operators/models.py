@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varcove.functions.attributes import attribute_entries, first_value, lower_keys, valued
+from varcove.functions.attributes import record_values
 from varcove.functions.text import plain_number
 from varcove.sources.vcf import split_vcf_records
 
@@ -79,12 +79,13 @@ def duplicate_site_calls(lines: DataFrame) -> DataFrame:
     gt, gq, dp, n_calls, agrees``.
     """
     records = split_vcf_records(lines)
-    entries = valued(lower_keys(attribute_entries(F.col("info"), F.col("format"), F.col("sample"))))
-    calls = records.select(
+    values = record_values(F.col("info"), F.col("format"), F.col("sample"), ["gt", "gq", "dp"])
+    with_values = records.select("sample_id", "chrom", "pos", "ref", "alt", values.alias("_v"))
+    calls = with_values.select(
         "sample_id", "chrom", "pos", "ref", "alt",
-        first_value(entries, "gt").alias("gt"),
-        plain_number(first_value(entries, "gq")).alias("gq"),
-        plain_number(first_value(entries, "dp")).alias("dp"),
+        F.get("_v", 0).alias("gt"),
+        plain_number(F.get("_v", 1)).alias("gq"),
+        plain_number(F.get("_v", 2)).alias("dp"),
     ).where(F.col("gt").isNotNull())
     site = ["sample_id", "chrom", "pos", "ref", "alt"]
     per_gt = calls.groupBy(*site, "gt").agg(F.count(F.lit(1)).alias("n"))
