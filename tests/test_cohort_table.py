@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.test_vcf_files import S1, S2, write
 from varcove.plans.cohort import CohortTable
 from varcove.plans.ingest import batch_rows
-from varcove.plans.workspace import new_database
+from varcove.workspace import new_database
 from varcove.sources.vcf import read_vcf_files
 
 

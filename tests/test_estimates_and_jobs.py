@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from varcove.operators import sites
 from varcove.plans import cohort_jobs, table_jobs
 from varcove.plans.cohort import CohortTable
-from varcove.plans.workspace import new_database
+from varcove.workspace import new_database
 from varcove.sources.tables import read_table
 from varcove.streaming import landing
 

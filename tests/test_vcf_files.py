@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from varcove.functions.names import staging_table_name
 from varcove.plans.cohort import CohortTable
 from varcove.plans.ingest import batch_rows, ingest_vcf
-from varcove.plans.workspace import new_database
+from varcove.workspace import new_database
 from varcove.sources.vcf import BatchError, read_vcf_files, scan_lines, split_vcf_records
 
 S1 = """##fileformat=VCFv4.2

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from varcove.operators.merge import broadcast_if_small
+from varcove.workspace import materialize
 
 _ROW_MASK = (1 << 33) - 1
 
@@ -23,8 +24,8 @@ def number_within_groups(
 ) -> DataFrame:
     """``df`` plus ``name``: 1, 2, ... per ``group`` in ``order`` (ties in any order).
 
-    The sorted rows are checkpointed (to the session's checkpoint folder) so
-    both passes see the same partitioning.
+    The sorted rows, with their partition and row numbers, are written once to
+    the shared folder, so both passes read the same numbering.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     keyed = df.withColumn("_grp", F.col(group))
@@ -33,8 +34,8 @@ def number_within_groups(
         .sortWithinPartitions(F.col("_grp").asc_nulls_first(), *order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_MASK)))
-        .checkpoint()
     )
+    sorted_rows = materialize(sorted_rows, "ranked")
     spans = sorted_rows.groupBy("_grp", "_pid").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first")
     )

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from varcove.functions.names import quote_ident, sql_string
 from varcove.operators.merge import anti_join_new_samples, rows_of_samples, sample_ids
-from varcove.plans.workspace import shared_folder
+from varcove.workspace import materialize as materialize_rows
 from varcove.schema import COHORT_COLUMNS, cohort_ddl
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
@@ -180,13 +180,12 @@ class CohortTable:
         finishes that load without adding a row twice. Creates the table if
         absent. Returns the ids of the samples this load inserts.
 
-        With ``materialize`` the rows are checkpointed first (to the shared
-        checkpoint folder), so the plan and the insert read them once computed
-        rather than recomputing the batch.
+        With ``materialize`` the rows are written once to the shared folder
+        first, so the plan and the insert read them rather than recomputing
+        the batch.
         """
         if materialize:
-            shared_folder(self.spark)
-            rows = rows.checkpoint()
+            rows = materialize_rows(rows, "merge-batch")
         self.create(if_absent=True)
         self._ensure_ledger()
         load_id = load_id or uuid.uuid4().hex

@@ -109,9 +109,6 @@ def run_sample_pair_sharing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_related_sample_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from varcove.plans.workspace import shared_folder
-
-    shared_folder(spark)
     return sites.related_sample_groups(spark, cohort_of(spark, tables_dir), 0.5)
 
 

@@ -8,7 +8,7 @@ from varcove.operators.conform import conform_to_cohort
 from varcove.operators.flatten import vcf_to_wide
 from varcove.operators.reports import count_by_sample
 from varcove.plans.cohort import CohortTable
-from varcove.plans.workspace import shared_folder
+from varcove.workspace import materialize
 from varcove.schema import COHORT_KEYS
 from varcove.sources.vcf import check_one_file_per_sample
 
@@ -31,9 +31,8 @@ def ingest_vcf(lines: DataFrame, cohort: CohortTable, load_id: str | None = None
     without inserting a row twice. Returns the batch's wide rows per sample.
     """
     check_one_file_per_sample(lines)
-    shared_folder(lines.sparkSession)
-    # Flatten once; the merge and the report both read the checkpointed rows.
-    wide = vcf_to_wide(lines, COHORT_KEYS).checkpoint()
+    # Flatten once; the merge and the report both read the written rows.
+    wide = materialize(vcf_to_wide(lines, COHORT_KEYS), "ingest-batch")
     cohort.merge_new_samples(conform_to_cohort(wide), load_id, materialize=False)
     return count_by_sample(wide)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from varcove.operators import checks, files, flatten, models
 from varcove.plans import ingest
-from varcove.plans.workspace import new_run_folder
+from varcove.workspace import new_run_folder
 from varcove.schema import COHORT_KEYS
 from varcove.sources.tables import read_table
 from varcove.sources.vcf import scan_lines, split_vcf_records

@@ -16,7 +16,7 @@ from varcove.operators.flatten import pivot_attributes, vcf_to_wide
 from varcove.operators.merge import anti_join_new_samples, rows_of_samples
 from varcove.plans import exports, ingest, staged as staged_plan
 from varcove.plans.cohort import CohortTable
-from varcove.plans.workspace import new_database, shared_folder
+from varcove.workspace import materialize, new_database
 from varcove.schema import COHORT_COLUMNS, COHORT_KEYS
 from varcove.sources.tables import read_table
 
@@ -70,8 +70,8 @@ def run_dedupe_cohort_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     table, _, _ = _cohort_loaded(spark, tables_dir, "dedupe")
     current = table.read()
     affected = compare.samples_with_repeats(current)
-    # Checkpointing cuts the plan's link to the table it is about to overwrite.
-    distinct_rows = rows_of_samples(current, affected).distinct().checkpoint()
+    # Writing them first cuts the plan's link to the table about to be overwritten.
+    distinct_rows = materialize(rows_of_samples(current, affected).distinct(), "dedupe")
     table.overwrite_samples(distinct_rows)
     return table.read()
 
@@ -99,8 +99,7 @@ def run_replace_samples_from_files(spark: SparkSession, tables_dir: str) -> Data
 
 def run_blocked_samples_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines, cohort = _tables(spark, tables_dir, "vcf_lines", "cohort_variants")
-    shared_folder(spark)
-    return compare.blocked_samples_report(ingest.batch_rows(lines).checkpoint(), cohort)
+    return compare.blocked_samples_report(materialize(ingest.batch_rows(lines), "blocked"), cohort)
 
 
 def run_staged_vs_cohort_diff(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from varcove.plans.cohort import CohortTable
-from varcove.plans.workspace import new_database
+from varcove.workspace import new_database
 from varcove.sources.tables import read_table
 from varcove.streaming import landing
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from varcove.functions.names import quote_ident, sql_string
 
@@ -47,3 +47,15 @@ def new_database(spark: SparkSession, label: str) -> tuple[str, str]:
         f"CREATE DATABASE {quote_ident(name)} LOCATION {sql_string(folder + '/warehouse')}"
     )
     return name, folder
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes ``df`` in a single
+    job (a reliable checkpoint computes it once more to save it). The folder is
+    new for every call and is left in place for the returned DataFrame.
+    """
+    folder = new_run_folder(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
