@@ -21,6 +21,7 @@ from varcove.operators.merge import broadcast_if_small
 from varcove.plans.cohort import CohortTable
 from varcove.plans.ingest import batch_rows
 from varcove.schema import LINES_SCHEMA
+from varcove.sources.tables import spread
 
 _DAY_MICROS = 86_400 * 1_000_000
 
@@ -87,7 +88,7 @@ def stream_daily_partials(
         late = (F.unix_micros("landed_at") - F.unix_micros("file_modified_at")) > (
             max_delay_days * _DAY_MICROS
         )
-        partial = batch.groupBy(
+        partial = spread(batch).groupBy(
             utc_day(F.col("file_modified_at")).alias("day"), "file_name", late.alias("late")
         ).agg(F.count(F.when(is_record(F.col("line")), 1)).alias("n_records"))
         partial.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
@@ -145,7 +146,7 @@ def stream_ingest(
     lines = read_landed_lines(spark, source, file_pattern, max_files_per_trigger)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        rows = batch_rows(earliest_file_per_sample(batch))
+        rows = batch_rows(earliest_file_per_sample(spread(batch)))
         cohort.merge_new_samples(rows, load_id=f"stream-{stream_key}-{batch_id}")
 
     query = (
