@@ -148,7 +148,15 @@ def test_staging_names_legal_and_distinct(spark, odd_dir):
 
 
 def test_drop_staging_tables_leaves_only_the_cohort(spark, odd_dir):
+    from varcove.plans import staged
+
     assert [r["table_name"] for r in table_jobs.run_drop_staging_tables(spark, odd_dir).collect()] == ["cohort"]
+    database, folder = new_database(spark, "dropfiles")
+    staged.stage_samples(spark, read_table(spark, odd_dir, "staging_wide"), database)
+    warehouse = Path(folder.removeprefix("file:")) / "warehouse"
+    assert any(p.name.startswith("vcf_tmp_") for p in warehouse.iterdir())
+    staged.drop_staging_tables(spark, database)
+    assert not any(p.name.startswith("vcf_tmp_") for p in warehouse.iterdir())
 
 
 def test_create_cohort_fails_when_table_exists(spark, odd_dir):
