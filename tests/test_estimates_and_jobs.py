@@ -183,3 +183,20 @@ def test_stream_ingest_restart_adds_nothing(spark, odd_dir, scratch):
     landing.stream_ingest(spark, odd_dir, str(scratch / "cp"), cohort, "vcf_lines.parquet")
     assert cohort.read().count() == n > 0
     assert cohort.read().where(F.col("sample_id").isNull()).count() == 0
+
+
+def test_models_without_training_rows(spark, scratch):
+    from tests.test_vcf_files import S2, write
+    from varcove.operators import models
+    from varcove.sources.vcf import read_vcf_files
+
+    lines = read_vcf_files(spark, write(scratch, "S2.vcf", S2))
+    assert models.genotype_quality_recalibration(lines).count() == 0
+    unfiltered = spark.createDataFrame(
+        [("S1", "chr1", "1", ".", "A", "G", "5", ".", "30", "40")],
+        "sample_id string, chrom string, pos string, id string, ref string, alt string, "
+        "qual string, filter string, dp string, gq string",
+    )
+    for c in ["mq", "qd", "fs", "sor", "mqranksum", "readposranksum", "fractioninformativereads"]:
+        unfiltered = unfiltered.withColumn(c, F.lit(None).cast("string"))
+    assert models.variant_filter_classifier(unfiltered).count() == 0

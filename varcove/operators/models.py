@@ -58,10 +58,17 @@ def variant_filter_classifier(rows: DataFrame, max_iter: int = 50) -> DataFrame:
     data = data.withColumn("_test", _holdout(key))
     assembled = VectorAssembler(inputCols=feats, outputCol="features").transform(data)
     train = assembled.where(F.col("label").isNotNull() & ~F.col("_test"))
+    to_score = assembled.where(F.col("label").isNull() | F.col("_test"))
+    if train.limit(1).count() == 0:
+        # Nothing labelled to learn from: no scores.
+        return to_score.limit(0).select(
+            "sample_id", "chrom", "pos", "id", "ref", "alt", "filter",
+            F.lit(None).cast("string").alias("role"), "label",
+            F.lit(None).cast("double").alias("p_pass"),
+            F.lit(None).cast("boolean").alias("predicted_pass"),
+        )
     model = LogisticRegression(maxIter=max_iter, standardization=True).fit(train)
-    scored = model.transform(
-        assembled.where(F.col("label").isNull() | F.col("_test"))
-    )
+    scored = model.transform(to_score)
     return scored.select(
         "sample_id", "chrom", "pos", "id", "ref", "alt", "filter",
         F.when(F.col("label").isNull(), "unfiltered").otherwise("holdout").alias("role"),
@@ -120,10 +127,14 @@ def genotype_quality_recalibration(lines: DataFrame, max_iter: int = 50) -> Data
     assembled = VectorAssembler(
         inputCols=["_gq", "_ldp", "_gq_missing", "_dp_missing"], outputCol="features"
     ).transform(data)
-    model = LogisticRegression(maxIter=max_iter, labelCol="agrees").fit(assembled)
-    fitted = model.transform(assembled).withColumn(
-        "p", F.get(vector_to_array("probability"), 1)
-    )
+    if assembled.limit(1).count() == 0:
+        # No site is reported twice: nothing to fit, no bins.
+        fitted = assembled.withColumn("p", F.lit(None).cast("double"))
+    else:
+        model = LogisticRegression(maxIter=max_iter, labelCol="agrees").fit(assembled)
+        fitted = model.transform(assembled).withColumn(
+            "p", F.get(vector_to_array("probability"), 1)
+        )
     gq_bin = F.when(F.col("gq").isNotNull(), (F.floor(F.col("gq") / 10) * 10).cast("int"))
     return fitted.groupBy(gq_bin.alias("gq_bin")).agg(
         F.count(F.lit(1)).alias("n_calls"),
