@@ -1,4 +1,4 @@
-"""Each query with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Each query with a SQL statement of its result returns the same rows in DuckDB."""
 
 from __future__ import annotations
 
