@@ -195,3 +195,32 @@ def attribute_key_profile(long: DataFrame) -> DataFrame:
         _count(F.col("value") == ".").alias("n_dot"),
         F.countDistinct("key").alias("n_spellings"),
     )
+
+
+def sample_qc_summary(rows: DataFrame) -> DataFrame:
+    """One quality-control row per sample, from a single aggregation.
+
+    Rows and PASS share; transitions, transversions and their ratio; het and
+    hom-alt calls and their ratio; missing calls and their share; mean numeric
+    quality and mean integer depth. Ratios are null when their divisor is 0.
+    """
+    gt, cls = F.col("gt"), substitution_class(F.col("ref"), F.col("alt"))
+    per_sample = rows.groupBy("sample_id").agg(
+        _count().alias("n_rows"),
+        _count(F.col("filter") == "PASS").alias("n_pass"),
+        _count(cls == "ti").alias("n_ti"),
+        _count(cls == "tv").alias("n_tv"),
+        _count(is_het(gt)).alias("n_het"),
+        _count(is_hom_alt(gt)).alias("n_hom_alt"),
+        _count(is_missing_call(gt)).alias("n_missing"),
+        F.avg(plain_number(F.col("qual"))).alias("mean_qual"),
+        F.avg(plain_long(F.col("dp"))).alias("mean_dp"),
+    )
+    return per_sample.select(
+        "sample_id", "n_rows", "n_pass",
+        (F.col("n_pass") / F.col("n_rows")).alias("pass_fraction"),
+        "n_ti", "n_tv", _ratio("n_ti", "n_tv").alias("titv"),
+        "n_het", "n_hom_alt", _ratio("n_het", "n_hom_alt").alias("het_hom_ratio"),
+        "n_missing", (F.col("n_missing") / F.col("n_rows")).alias("missing_rate"),
+        "mean_qual", "mean_dp",
+    )

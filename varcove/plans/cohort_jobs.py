@@ -137,3 +137,7 @@ def distinct_ids_like(rows: DataFrame, prefix: str, suffix: str) -> DataFrame:
     return rows.select("id").where(
         F.col("id").startswith(prefix) & F.col("id").endswith(suffix)
     ).distinct()
+
+
+def run_sample_qc_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohort_stats.sample_qc_summary(cohort_of(spark, tables_dir))
