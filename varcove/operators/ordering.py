@@ -24,10 +24,16 @@ def number_within_groups(
 ) -> DataFrame:
     """``df`` plus ``name``: 1, 2, ... per ``group`` in ``order`` (ties in any order).
 
-    The sorted rows, with their partition and row numbers, are written once to
+    The range sort uses at least ``spark.sql.shuffle.partitions`` partitions,
+    the size a cluster sets for its shuffles. The sorted rows, with their
+    partition and row numbers, are written once to
     the shared folder, so both passes read the same numbering.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    n = partitions or max(
+        spark.sparkContext.defaultParallelism,
+        int(spark.conf.get("spark.sql.shuffle.partitions", "200")),
+    )
     keyed = df.withColumn("_grp", F.col(group))
     sorted_rows = (
         keyed.repartitionByRange(n, F.col("_grp").asc_nulls_first(), *order)
