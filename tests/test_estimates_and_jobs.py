@@ -200,3 +200,15 @@ def test_models_without_training_rows(spark, scratch):
     for c in ["mq", "qd", "fs", "sor", "mqranksum", "readposranksum", "fractioninformativereads"]:
         unfiltered = unfiltered.withColumn(c, F.lit(None).cast("string"))
     assert models.variant_filter_classifier(unfiltered).count() == 0
+
+
+def test_similarity_blocks_do_not_change_estimates(spark):
+    # Made-up sites for seven samples with overlapping ranges.
+    rows = [(f"s{i}", "chr1", str(p), "A", "G") for i in range(7) for p in range(i * 3, i * 3 + 12)]
+    df = spark.createDataFrame(rows, "sample_id string, chrom string, pos string, ref string, alt string")
+    whole = {(r["sample_a"], r["sample_b"]): r["est_jaccard"]
+             for r in sites.approx_sample_similarity(df, 64, 100).collect()}
+    blocked = {(r["sample_a"], r["sample_b"]): r["est_jaccard"]
+               for r in sites.approx_sample_similarity(df, 64, 2).collect()}
+    assert len(whole) == 21 and whole == blocked
+    assert all(a < b for a, b in whole)
