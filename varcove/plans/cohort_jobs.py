@@ -141,3 +141,7 @@ def distinct_ids_like(rows: DataFrame, prefix: str, suffix: str) -> DataFrame:
 
 def run_sample_qc_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohort_stats.sample_qc_summary(cohort_of(spark, tables_dir))
+
+
+def run_allele_count_spectrum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sites.allele_count_spectrum(cohort_of(spark, tables_dir))
