@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.test_vcf_files import S1, S2, write
@@ -66,3 +67,27 @@ def test_replace_and_clear_keep_other_samples(spark, scratch):
     table.merge_new_samples(s1)
     assert counts(table) == {"S1": 3}
     assert table.read().columns[0] == "sample_id" and len(table.read().columns) == 32
+
+
+def test_stopped_load_resumes_under_its_load_id(spark, scratch):
+    s2 = batch_rows(read_vcf_files(spark, write(scratch, "S2.vcf", S2)))
+    database, _ = new_database(spark, "resume")
+    table = CohortTable(spark, f"{database}.cohort")
+    write_all = table.overwrite_samples
+
+    def stop_halfway(rows):
+        # Stands in for a load that dies after writing part of a sample.
+        write_all(rows.where("chrom = 'chr1'"))
+        raise RuntimeError("stopped")
+
+    table.overwrite_samples = stop_halfway
+    with pytest.raises(RuntimeError):
+        table.merge_new_samples(s2, load_id="L")
+    table.overwrite_samples = write_all
+    assert counts(table) == {"S2": 1}
+    # A new load would see S2 as present and skip it; the same load finishes it.
+    table.merge_new_samples(s2, load_id="L")
+    assert counts(table) == {"S2": 2}
+    table.merge_new_samples(s2, load_id="L")
+    table.merge_new_samples(s2, load_id="M")
+    assert counts(table) == {"S2": 2}
