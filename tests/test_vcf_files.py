@@ -152,3 +152,19 @@ def test_rejects_names_spark_would_skip(spark, scratch):
         read_vcf_files(spark, str(scratch / "_hidden.vcf"))
     with pytest.raises(BatchError):
         read_vcf_files(spark, str(scratch / "x.vcf.bgz"))
+
+
+def test_line_order_survives_file_splits(spark, scratch):
+    header = "#CHROM POS ID REF ALT QUAL FILTER INFO FORMAT BIG\n"
+    body = "".join(f"chr1 {p} . A G 1 PASS DP={p} GT 0/1\n" for p in range(1, 2001))
+    path = write(scratch, "BIG.vcf", header + body)
+    key = "spark.sql.files.maxPartitionBytes"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "4096")
+    try:
+        lines = read_vcf_files(spark, path)
+        assert lines.rdd.getNumPartitions() > 5
+        ordered = [r["line"] for r in lines.orderBy("line_no").collect()]
+    finally:
+        spark.conf.set(key, old)
+    assert ordered == vcf_text(header + body).splitlines()
