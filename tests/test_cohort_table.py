@@ -91,3 +91,20 @@ def test_stopped_load_resumes_under_its_load_id(spark, scratch):
     table.merge_new_samples(s2, load_id="L")
     table.merge_new_samples(s2, load_id="M")
     assert counts(table) == {"S2": 2}
+
+
+def test_command_line(spark, scratch, capsys):
+    from varcove.cli import main
+
+    database, _ = new_database(spark, "cli")
+    name = f"{database}.cohort"
+    paths = [write(scratch, "S1.vcf", S1), write(scratch, "S2.vcf.gz", S2)]
+    assert main(["ingest", "--table", name, "--load-id", "first", *paths], spark) == 0
+    assert counts(CohortTable(spark, name)) == {"S1": 3, "S2": 2}
+    staged = str(scratch / "staged")
+    batch_rows(read_vcf_files(spark, paths[1])).where("chrom = 'chr2'").write.parquet(staged)
+    main(["reload", "--table", name, "--sample", "S2", "--staged", staged], spark)
+    main(["delete", "--table", name, "--sample", "S1"], spark)
+    main(["counts", "--table", name], spark)
+    assert counts(CohortTable(spark, name)) == {"S2": 1}
+    assert "after_delete" in capsys.readouterr().out
