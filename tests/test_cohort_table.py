@@ -108,3 +108,22 @@ def test_command_line(spark, scratch, capsys):
     main(["counts", "--table", name], spark)
     assert counts(CohortTable(spark, name)) == {"S2": 1}
     assert "after_delete" in capsys.readouterr().out
+
+
+def test_blocked_report_and_replace_twice(spark, scratch):
+    from varcove.operators.compare import blocked_samples_report
+    from varcove.plans.ingest import replace_samples_from_batch
+
+    lines = read_vcf_files(spark, [write(scratch, "S1.vcf", S1), write(scratch, "S2.vcf", S2)])
+    rows = batch_rows(lines)
+    database, _ = new_database(spark, "blocked")
+    table = CohortTable(spark, f"{database}.cohort")
+    table.merge_new_samples(rows.where("sample_id = 'S1'"))
+    table.merge_new_samples(rows.where("sample_id = 'S2' AND chrom = 'chr1'"))
+    report = {r["sample_id"]: (r["batch_rows"], r["cohort_rows"], r["same_content"])
+              for r in blocked_samples_report(rows, table.read()).collect()}
+    assert report == {"S1": (3, 3, True), "S2": (2, 1, False)}
+    replace_samples_from_batch(lines, table)
+    once = sorted(map(tuple, table.read().collect()))
+    replace_samples_from_batch(lines, table)
+    assert sorted(map(tuple, table.read().collect())) == once and len(once) == 5

@@ -212,3 +212,23 @@ def test_similarity_blocks_do_not_change_estimates(spark):
                for r in sites.approx_sample_similarity(df, 64, 2).collect()}
     assert len(whole) == 21 and whole == blocked
     assert all(a < b for a, b in whole)
+
+
+def test_late_files_are_listed_apart(spark, scratch):
+    import datetime as dt
+
+    from varcove.schema import LINES_SCHEMA
+
+    # Made-up landed lines: file B lands nine days after it was modified.
+    t0 = dt.datetime(2026, 3, 1, 12, 0)
+    rec = "chr1\t5\t.\tA\tG\t1\tPASS\tDP=1\tGT\t0/1"
+    rows = [("A.vcf", 1, rec, t0, t0 + dt.timedelta(hours=2)),
+            ("A.vcf", 2, "", t0, t0 + dt.timedelta(hours=2)),
+            ("B.vcf", 1, rec, t0, t0 + dt.timedelta(days=9))]
+    source = scratch / "landing"
+    spark.createDataFrame(rows, LINES_SCHEMA).write.parquet(str(source))
+    landing.stream_daily_partials(spark, str(source), str(scratch / "cp"), str(scratch / "parts"))
+    partials = spark.read.parquet(str(scratch / "parts"))
+    daily = [tuple(r) for r in landing.daily_counts(partials).collect()]
+    assert daily == [(dt.date(2026, 3, 1), 1, 1)]
+    assert [r["file_name"] for r in landing.late_files(partials).collect()] == ["B.vcf"]
