@@ -168,3 +168,29 @@ def test_line_order_survives_file_splits(spark, scratch):
     finally:
         spark.conf.set(key, old)
     assert ordered == vcf_text(header + body).splitlines()
+
+
+def test_exports_write_one_folder_or_file_each(spark, scratch):
+    from varcove.operators.flatten import vcf_to_wide
+    from varcove.plans import exports
+    from varcove.schema import COHORT_COLUMNS, COHORT_KEYS
+
+    lines = read_vcf_files(spark, [write(scratch, "007.vcf", S1), write(scratch, "S2.vcf", S2)])
+    tsv = scratch / "tsv"
+    exports.write_per_sample_tsv(vcf_to_wide(lines, COHORT_KEYS), str(tsv))
+    folders = sorted(p.name for p in tsv.iterdir() if p.is_dir())
+    assert folders == ["sample_id=007", "sample_id=S2"]
+    for part in tsv.glob("sample_id=*/part-*"):
+        assert part.read_text().splitlines()[0].split("\t")[:2] == ["chrom", "pos"]
+    back = exports.read_per_sample_tsv(spark, str(tsv), COHORT_COLUMNS)
+    assert {r["sample_id"] for r in back.collect()} == {"007", "S2"}
+
+    text = scratch / "text"
+    exports.write_clean_vcf_text(lines, str(text))
+    for folder in text.iterdir():
+        if folder.is_dir():
+            parts = list(folder.glob("part-*"))
+            assert len(parts) == 1
+            assert parts[0].read_text().startswith("#CHROM")
+    written = exports.read_clean_vcf_text(spark, str(text)).where("file_name = '007.vcf'")
+    assert [r["out_line_no"] for r in written.orderBy("out_line_no").collect()] == [1, 2, 3, 4]
