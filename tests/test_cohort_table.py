@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -127,3 +129,17 @@ def test_blocked_report_and_replace_twice(spark, scratch):
     once = sorted(map(tuple, table.read().collect()))
     replace_samples_from_batch(lines, table)
     assert sorted(map(tuple, table.read().collect())) == once and len(once) == 5
+
+
+def test_dedupe_rewrites_only_samples_with_repeats(spark, scratch):
+    s1 = batch_rows(read_vcf_files(spark, write(scratch, "S1.vcf", S1)))
+    s2 = batch_rows(read_vcf_files(spark, write(scratch, "S2.vcf", S2)))
+    database, folder = new_database(spark, "dedupe")
+    table = CohortTable(spark, f"{database}.cohort").create()
+    table.append(s1.unionByName(s1.limit(1)))
+    table.append(s2)
+    s2_dir = Path(folder.removeprefix("file:")) / "warehouse" / "cohort" / "sample_id=S2"
+    before = {p.name: p.stat().st_mtime_ns for p in s2_dir.iterdir()}
+    assert [r["sample_id"] for r in table.dedupe().collect()] == ["S1"]
+    assert counts(table) == {"S1": 3, "S2": 2}
+    assert {p.name: p.stat().st_mtime_ns for p in s2_dir.iterdir()} == before

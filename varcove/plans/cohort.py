@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varcove.functions.names import quote_ident, sql_string
+from varcove.operators.compare import samples_with_repeats
 from varcove.operators.merge import anti_join_new_samples, rows_of_samples, sample_ids
 from varcove.workspace import materialize as materialize_rows
 from varcove.schema import COHORT_COLUMNS, cohort_ddl
@@ -139,6 +140,21 @@ class CohortTable:
         with dynamic_partition_overwrite(staged.sparkSession):
             staged.write.insertInto(self.name, overwrite=True)
 
+    def dedupe(self) -> DataFrame:
+        """Remove exact repeated rows, rewriting only the samples that hold them.
+
+        Returns the ids of the rewritten samples. The distinct rows are written
+        to the shared folder first, which also cuts the plan's link to the table
+        about to be overwritten.
+        """
+        current = self.read()
+        affected = materialize_rows(samples_with_repeats(current, self.columns), "dedupe-ids")
+        distinct_rows = materialize_rows(
+            rows_of_samples(current, affected, self.key).distinct(), "dedupe-rows"
+        )
+        self.overwrite_samples(distinct_rows)
+        return affected
+
     def delete_sample(self, sample_id: str) -> None:
         """Remove all rows of one sample (exact, case-sensitive match)."""
         self._ensure_managed()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from varcove.operators import compare
 from varcove.operators.conform import conform_to_cohort
 from varcove.operators.flatten import pivot_attributes, vcf_to_wide
-from varcove.operators.merge import anti_join_new_samples, rows_of_samples
+from varcove.operators.merge import anti_join_new_samples
 from varcove.plans import exports, ingest, staged as staged_plan
 from varcove.plans.cohort import CohortTable
 from varcove.workspace import materialize, new_database
@@ -68,11 +68,7 @@ def run_delete_sample(spark: SparkSession, tables_dir: str, sample_id: str) -> D
 def run_dedupe_cohort_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrite, sample by sample, only the samples that hold repeated rows."""
     table, _, _ = _cohort_loaded(spark, tables_dir, "dedupe")
-    current = table.read()
-    affected = compare.samples_with_repeats(current)
-    # Writing them first cuts the plan's link to the table about to be overwritten.
-    distinct_rows = materialize(rows_of_samples(current, affected).distinct(), "dedupe")
-    table.overwrite_samples(distinct_rows)
+    table.dedupe()
     return table.read()
 
 
