@@ -15,7 +15,6 @@ component are looked at, and only pairs between components are compared there.
 from __future__ import annotations
 
 import math
-import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,8 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varcove.llm.hashing import concatenated_ranges, lists, mix, rolling
-from varcove.llm.words import word_hashes
+from varcove.llm.hashing import concatenated_ranges, mix, rolling, word_hashes
 from varcove.operators.components import connected_components
 from varcove.sources.tables import read_table
 from varcove.workspace import materialize
@@ -91,8 +89,7 @@ def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 2000):
             part = batch.slice(at, 2000)
-            offsets, values = lists(part.column("hashes"))
-            offsets, shingles = shingle_sets(offsets, values.astype(np.int64, copy=False).view(np.uint64))
+            offsets, shingles = shingle_sets(*word_hashes(part.column("text"), lower=True))
             sizes = np.diff(offsets)
             full = np.flatnonzero(sizes)
             bands = np.zeros((0, BANDS), np.int64)
@@ -165,9 +162,8 @@ def link_groups(batches: Iterator[pa.RecordBatch], kept: list[int]) -> Iterator[
 
     def done() -> pa.RecordBatch:
         table = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-        offsets, values = lists(table.column("hashes"))
         ids, component = (table.column(c).to_numpy() for c in ("id", "component"))
-        links = link_group(ids, component, offsets, values.astype(np.int64, copy=False).view(np.uint64), kept)
+        links = link_group(ids, component, *word_hashes(table.column("text"), lower=True), kept)
         a, b = zip(*links) if links else ((), ())
         return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
@@ -188,7 +184,7 @@ def link_groups(batches: Iterator[pa.RecordBatch], kept: list[int]) -> Iterator[
 def _links(members: DataFrame, texts: DataFrame, parts: int, kept: list[int]) -> DataFrame:
     """Confirmed links inside the groups of ``members`` (group, id, component)."""
     rows = members.join(texts, "id").repartition(parts, "group").sortWithinPartitions("group")
-    rows = rows.select("group", "id", "component", word_hashes(F.col("text")).alias("hashes"))
+    rows = rows.select("group", "id", "component", "text")
     return rows.mapInArrow(lambda b: link_groups(b, kept), "a long, b long")
 
 
@@ -206,10 +202,9 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     least = least_matches(LEAST_PERCENT / 100, miss)
-    text = F.translate(F.col(f"`{text_col}`"), string.ascii_uppercase, string.ascii_lowercase)
-    source = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), text.alias("text"))
+    source = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
     sketches = materialize(
-        source.select(F.col("id").alias("row_id"), word_hashes(F.col("text")).alias("hashes")).mapInArrow(sketch, SKETCH),
+        source.select(F.col("id").alias("row_id"), "text").mapInArrow(sketch, SKETCH),
         "sketches",
     )
     keys = ["key_a", "key_b", "n_shingles"]

@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varcove.llm.hashing import concatenated_ranges, lists, rolling
-from varcove.llm.words import word_hashes, words
+from varcove.llm.hashing import concatenated_ranges, rolling, word_hashes
+from varcove.llm.words import words
 from varcove.sources.tables import read_table
 
 WINDOW = 20
@@ -47,8 +47,7 @@ def unpack(data: bytes, kind: str) -> np.ndarray:
 def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Ids, tags, word counts and joined word hashes of some texts, in order of id and tag."""
     ids, tags = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("id", "tag"))
-    offsets, values = lists(batch.column("hashes"))
-    values = values.astype(np.int64, copy=False).view(np.uint64)
+    offsets, values = word_hashes(batch.column("text"))
     at = 0
     while at < len(ids):
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + CHUNK_WORDS, "right")) - 1)
@@ -223,7 +222,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     buckets = 1 + size // BUCKET_BYTES
     parts = max(buckets, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    packed = docs.select(id_, tag, word_hashes(text).alias("hashes")).mapInArrow(
+    packed = docs.select(id_, tag, text.alias("text")).mapInArrow(
         lambda b: hash_windows(b, window, buckets), PACKED
     )
     found = packed.repartition(parts, "bucket").sortWithinPartitions("bucket").mapInArrow(find_repeats, FOUND)
