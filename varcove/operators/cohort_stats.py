@@ -18,7 +18,6 @@ from varcove.functions.genotype import (
     variant_type,
 )
 from varcove.functions.text import plain_int, plain_long, plain_number, trimmed_or_null
-from varcove.operators.merge import broadcast_if_small
 
 _MEGABASE = 1_000_000
 
@@ -98,7 +97,7 @@ def missing_genotype_rate(rows: DataFrame) -> DataFrame:
 
 def depth_histogram(rows: DataFrame, bin_width: int = 10) -> DataFrame:
     """Rows per sample and depth bin of ``bin_width``; missing depth in a null bin."""
-    dp = plain_long(F.col("dp"))
+    dp = plain_int(F.col("dp"))
     bin_start = (F.floor(dp / bin_width) * bin_width).cast("int")
     return rows.groupBy("sample_id", bin_start.alias("bin_start")).agg(_count().alias("cnt"))
 
@@ -164,7 +163,7 @@ def region_query(rows: DataFrame, chrom: str, start: int, end: int) -> DataFrame
 def lookup_by_variant_id(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """Rows whose id equals one of ``ids.id`` exactly (a size-checked semi join)."""
     wanted = ids.select("id").where(F.col("id").isNotNull() & (F.col("id") != ".")).distinct()
-    return rows.join(broadcast_if_small(wanted), "id", "left_semi").select(*rows.columns)
+    return rows.join(wanted, "id", "left_semi").select(*rows.columns)
 
 
 def approx_depth_quantiles(rows: DataFrame, accuracy: int = 10_000) -> DataFrame:

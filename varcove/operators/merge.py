@@ -3,22 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Distinct sample ids are broadcast only up to this many rows; beyond it the
-# join stays a shuffle join, which adaptive execution can still re-plan.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint if it has at most ``max_rows`` rows.
-
-    The check runs a bounded count first, so the hint is only ever given to a
-    side whose size has been measured.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def sample_ids(df: DataFrame, key: str = "sample_id") -> DataFrame:
     """The distinct sample ids of a table (one column, ``key``)."""
@@ -33,9 +17,9 @@ def anti_join_new_samples(
     One target row blocks the whole sample, whatever its sites; ids compare
     exactly (case and spaces count).
     """
-    return source.join(broadcast_if_small(sample_ids(target, key)), key, "left_anti")
+    return source.join(sample_ids(target, key), key, "left_anti")
 
 
 def rows_of_samples(rows: DataFrame, ids: DataFrame, key: str = "sample_id") -> DataFrame:
-    """Rows whose sample id is one of ``ids`` (a semi join, ids size-checked)."""
-    return rows.join(broadcast_if_small(ids.select(key)), key, "left_semi")
+    """Rows whose sample id is one of ``ids`` (a semi join)."""
+    return rows.join(ids.select(key), key, "left_semi")

@@ -135,7 +135,7 @@ def genotype_quality_recalibration(lines: DataFrame, max_iter: int = 50) -> Data
         fitted = model.transform(assembled).withColumn(
             "p", F.get(vector_to_array("probability"), 1)
         )
-    gq_bin = F.when(F.col("gq").isNotNull(), (F.floor(F.col("gq") / 10) * 10).cast("int"))
+    gq_bin = F.when(F.col("gq").isNotNull(), (F.floor(F.col("gq") / 10) * 10).try_cast("int"))
     return fitted.groupBy(gq_bin.alias("gq_bin")).agg(
         F.count(F.lit(1)).alias("n_calls"),
         F.avg("agrees").alias("observed_agreement"),

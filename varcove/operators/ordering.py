@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from varcove.operators.merge import broadcast_if_small
 from varcove.workspace import materialize
 
 _ROW_MASK = (1 << 33) - 1
@@ -52,7 +51,7 @@ def number_within_groups(
         "_grp", "_pid", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
     joined = sorted_rows.join(
-        broadcast_if_small(offsets), [sorted_rows["_grp"].eqNullSafe(offsets["_grp"]),
+        offsets, [sorted_rows["_grp"].eqNullSafe(offsets["_grp"]),
                                       sorted_rows["_pid"] == offsets["_pid"]]
     )
     return joined.select(

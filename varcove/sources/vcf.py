@@ -22,10 +22,8 @@ from varcove.functions.records import (
     tab_fields,
 )
 
-# Row numbers inside one Spark input partition stay below 2**27 for the
-# default 128 MB split size, so a split's byte offset times 2**27 plus the row
-# number orders every line of a file, across splits, in one bigint.
-_ROWS_PER_SPLIT_BITS = 27
+# A split has at most one row more than bytes, so twice its byte offset plus the row
+# number orders every line of a file, across splits.
 _PARTITION_ROW_MASK = (1 << 33) - 1
 
 
@@ -60,7 +58,7 @@ def read_vcf_files(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame
     # The metadata file name is URL-encoded; keep a literal '+' while decoding.
     decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
     row = F.monotonically_increasing_id().bitwiseAND(F.lit(_PARTITION_ROW_MASK))
-    line_no = F.shiftleft(F.col("_metadata.file_block_start"), _ROWS_PER_SPLIT_BITS) + row
+    line_no = 2 * F.col("_metadata.file_block_start") + row
     modified = F.col("_metadata.file_modification_time")
     return raw.select(
         decoded.alias("file_name"),

@@ -10,13 +10,15 @@ from varcove.sources.tables import read_table
 from varcove.streaming import landing
 
 
-LINES_FILE = "vcf_lines.parquet"
+def landed_lines(tables_dir: str) -> str:
+    """Where the lines table lies, as one file or as a folder of part files."""
+    return f"{tables_dir.rstrip('/')}/vcf_lines.parquet*"
 
 
 def run_stream_sample_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, folder = new_database(spark, "stream_counts")
     landing.stream_sample_counts(
-        spark, tables_dir, f"{folder}/checkpoint", f"{folder}/counts", LINES_FILE
+        spark, landed_lines(tables_dir), f"{folder}/checkpoint", f"{folder}/counts"
     )
     return spark.read.parquet(f"{folder}/counts")
 
@@ -24,7 +26,7 @@ def run_stream_sample_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_daily_modified_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, folder = new_database(spark, "stream_daily")
     landing.stream_daily_partials(
-        spark, tables_dir, f"{folder}/checkpoint", f"{folder}/partials", file_pattern=LINES_FILE
+        spark, landed_lines(tables_dir), f"{folder}/checkpoint", f"{folder}/partials"
     )
     partials = spark.read.parquet(f"{folder}/partials")
     landing.late_files(partials).write.parquet(f"{folder}/late_files")
@@ -35,5 +37,5 @@ def run_stream_ingest_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     database, folder = new_database(spark, "stream_ingest")
     cohort = CohortTable(spark, f"{database}.cohort")
     cohort.create_as(read_table(spark, tables_dir, "cohort_variants"))
-    landing.stream_ingest(spark, tables_dir, f"{folder}/checkpoint", cohort, LINES_FILE)
+    landing.stream_ingest(spark, landed_lines(tables_dir), f"{folder}/checkpoint", cohort)
     return cohort.read()

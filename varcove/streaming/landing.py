@@ -17,7 +17,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from varcove.functions.records import is_record, sample_id_of
 from varcove.operators.files import utc_day
-from varcove.operators.merge import broadcast_if_small
 from varcove.plans.cohort import CohortTable
 from varcove.plans.ingest import batch_rows
 from varcove.schema import LINES_SCHEMA
@@ -127,7 +126,7 @@ def earliest_file_per_sample(lines: DataFrame) -> DataFrame:
         .where("_n = 1")
         .select("file_name")
     )
-    return lines.join(broadcast_if_small(keep), "file_name", "left_semi")
+    return lines.join(keep, "file_name", "left_semi")
 
 
 def stream_ingest(

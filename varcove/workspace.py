@@ -8,7 +8,6 @@ they did not create.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,21 +16,14 @@ from varcove.functions.names import quote_ident, sql_string
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The shared folder from ``spark.checkpoint.dir``.
-
-    Only a local-mode session without the setting gets a fresh temporary folder
-    of its own; a cluster session without it is an error.
-    """
+    """The shared folder from ``spark.checkpoint.dir``, else the warehouse folder."""
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if folder:
         return folder.rstrip("/")
     sc = spark.sparkContext
     if sc.getCheckpointDir():
         return sc.getCheckpointDir().rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="varcove-"))
-    return sc.getCheckpointDir().rstrip("/")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
 def new_run_folder(spark: SparkSession, label: str) -> str:
