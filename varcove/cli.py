@@ -23,6 +23,7 @@ from pyspark.sql import SparkSession
 
 from varcove.operators.reports import count_by_sample, count_rows
 from varcove.plans.cohort import CohortTable
+from varcove.plans.exports import read_per_sample_parquet
 from varcove.plans.ingest import ingest_vcf
 from varcove.plans.staged import reload_sample
 from varcove.schema import COHORT_COLUMNS
@@ -41,7 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     reload = commands.add_parser("reload", help="replace one sample by its staged rows")
     reload.add_argument("--table", required=True)
     reload.add_argument("--sample", required=True)
-    reload.add_argument("--staged", required=True, help="Parquet folder of exported wide rows")
+    reload.add_argument("--staged", required=True, help="root folder of a per-sample Parquet export")
     counts = commands.add_parser("counts", help="rows per sample and in total")
     counts.add_argument("--table", required=True)
     return parser
@@ -59,9 +60,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     elif args.command == "delete":
         table.delete_sample(args.sample)
     elif args.command == "reload":
-        staged = spark.read.parquet(args.staged)
-        present = [c for c in COHORT_COLUMNS if c in staged.columns]
-        report = reload_sample(spark, staged.select(*present), table, args.sample)
+        staged = read_per_sample_parquet(spark, args.staged, COHORT_COLUMNS)
+        report = reload_sample(spark, staged, table, args.sample)
         report.orderBy("step", "sample_id").show(truncate=False)
     elif args.command == "counts":
         count_by_sample(table.read()).orderBy("sample_id").show(truncate=False)

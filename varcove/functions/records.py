@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from varcove.functions.text import is_blank
+from varcove.functions.text import is_blank, trimmed_or_null
 from varcove.schema import RECORD_FIELDS
 
 BLANK, META, HEADER, COMMENT, RECORD = "blank", "meta", "header", "comment", "record"
@@ -32,6 +32,11 @@ def sample_id_of(file_name: Column) -> Column:
     return F.substring_index(file_name, ".", 1)
 
 
+def cohort_sample_id(file_name: Column) -> Column:
+    """A file's sample id as the cohort stores it: without spaces around it, null if empty."""
+    return trimmed_or_null(sample_id_of(file_name))
+
+
 def tab_fields(line: Column) -> Column:
     """The tab-separated fields of a line, trailing empty fields kept."""
     return F.split(line, "\t", -1)

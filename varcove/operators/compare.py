@@ -19,14 +19,11 @@ def _row_counts(rows: DataFrame, name: str, columns: list[str]) -> DataFrame:
 
 
 def _full_compare(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:
-    lc = _row_counts(left, "n_left", columns).alias("l")
-    rc = _row_counts(right, "n_right", columns).alias("r")
-    cond = [F.col(f"l.{c}").eqNullSafe(F.col(f"r.{c}")) for c in columns]
-    return lc.join(rc, cond, "full_outer").select(
-        F.coalesce(F.col("l.sample_id"), F.col("r.sample_id")).alias("sample_id"),
-        F.coalesce(F.col("n_left"), F.lit(0)).alias("n_left"),
-        F.coalesce(F.col("n_right"), F.lit(0)).alias("n_right"),
-    )
+    """Every distinct row's sample and how often each side holds the row."""
+    both = left.select(*columns, F.lit(1).alias("_left")).unionByName(right.select(*columns, F.lit(0).alias("_left")))
+    return both.groupBy(*columns).agg(
+        F.sum("_left").alias("n_left"), F.sum(1 - F.col("_left")).alias("n_right")
+    ).select("sample_id", "n_left", "n_right")
 
 
 def shared_samples(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -16,9 +16,6 @@ from varcove.functions.names import col
 from varcove.schema import COHORT_KEYS, IDENTITY_COLUMNS
 from varcove.sources.vcf import split_vcf_records
 
-# Refuse to pivot more discovered keys than this into columns.
-MAX_DISCOVERED_KEYS = 10_000
-
 
 def _entries(records: DataFrame) -> Column:
     return attribute_entries(F.col("info"), F.col("format"), F.col("sample"))
@@ -89,14 +86,9 @@ def _first_by_order(keys: list[str], order: str) -> list[Column]:
     ]
 
 
-def collect_keys(lines: DataFrame, max_keys: int = MAX_DISCOVERED_KEYS) -> list[str]:
-    """Sorted distinct lower-cased keys present in the records (driver list)."""
-    keys = (
-        discover_attribute_keys(lines).select("key").orderBy("key").limit(max_keys + 1).collect()
-    )
-    if len(keys) > max_keys:
-        raise ValueError(f"more than {max_keys} attribute keys; pass the keys to pivot")
-    return [r.key for r in keys]
+def collect_keys(lines: DataFrame) -> list[str]:
+    """Sorted distinct lower-cased keys present in the records: the columns of a wide table."""
+    return [r.key for r in discover_attribute_keys(lines).select("key").orderBy("key").collect()]
 
 
 def vcf_to_wide(lines: DataFrame, keys: list[str] | None = None) -> DataFrame:

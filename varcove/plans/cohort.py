@@ -18,7 +18,7 @@ One writer at a time is assumed; the table format has no snapshot isolation.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,6 +67,7 @@ class CohortTable:
         self.columns = list(columns)
         self.key = key
         self.ledger = f"{name}__loads"
+        self.quarantine = f"{name}__problems"
 
     # -- life cycle -------------------------------------------------------
     def exists(self) -> bool:
@@ -121,6 +122,7 @@ class CohortTable:
         """Drop the table and its data files; an absent table is not an error."""
         self.spark.sql(f"DROP TABLE IF EXISTS {_qualified(self.name)} PURGE")
         self.spark.sql(f"DROP TABLE IF EXISTS {_qualified(self.ledger)} PURGE")
+        self.spark.sql(f"DROP TABLE IF EXISTS {_qualified(self.quarantine)} PURGE")
 
     # -- writes -----------------------------------------------------------
     def _table_order(self, rows: DataFrame) -> DataFrame:
@@ -163,6 +165,14 @@ class CohortTable:
             f"PARTITION ({quote_ident(self.key)} = {sql_string(sample_id)})"
         )
 
+    def set_aside(self, problems: DataFrame, load_id: str) -> None:
+        """Keep a load's problem records in the quarantine table, replacing those of a rerun."""
+        rows = problems.withColumn("load_id", F.lit(load_id))
+        if not self.spark.catalog.tableExists(self.quarantine):
+            rows.limit(0).write.format("parquet").partitionBy("load_id").saveAsTable(self.quarantine)
+        with dynamic_partition_overwrite(rows.sparkSession):
+            rows.write.insertInto(self.quarantine, overwrite=True)
+
     # -- merge ------------------------------------------------------------
     def _ensure_ledger(self) -> None:
         self.spark.sql(
@@ -202,6 +212,18 @@ class CohortTable:
         """
         if materialize:
             rows = materialize_rows(rows, "merge-batch")
+        return self.load_new_samples(
+            sample_ids(rows, self.key), lambda new: rows_of_samples(rows, new, self.key), load_id
+        )
+
+    def load_new_samples(
+        self, ids: DataFrame, rows_of: Callable[[DataFrame], DataFrame], load_id: str | None = None
+    ) -> DataFrame:
+        """As ``merge_new_samples``, for rows that are made only once the samples are chosen.
+
+        ``ids`` holds the batch's sample ids; ``rows_of`` gives the rows of the ids it
+        is handed.
+        """
         self.create(if_absent=True)
         self._ensure_ledger()
         load_id = load_id or uuid.uuid4().hex
@@ -209,9 +231,7 @@ class CohortTable:
         if "done" in marks:
             return self._ledger_samples(load_id)
         if "planned" not in marks:
-            new_ids = anti_join_new_samples(
-                rows.select(self.key).distinct(), self._fresh(self.name), self.key
-            )
+            new_ids = anti_join_new_samples(ids, self._fresh(self.name), self.key)
             plan = new_ids.select(
                 F.lit(load_id).alias("load_id"), F.col(self.key).alias("sample_id"),
                 F.lit("sample").alias("kind"),
@@ -223,7 +243,7 @@ class CohortTable:
             # One file, so the plan and its mark become visible together.
             plan.repartition(1).write.insertInto(self.ledger)
         planned = self._ledger_samples(load_id)
-        self.overwrite_samples(rows_of_samples(rows, planned, self.key))
+        self.overwrite_samples(rows_of(planned))
         self.spark.createDataFrame(
             [(load_id, None, "done")], "load_id string, sample_id string, kind string"
         ).write.insertInto(self.ledger)

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from varcove.functions.records import cohort_sample_id, is_record
+from varcove.operators.checks import validate_records
 from varcove.operators.conform import conform_to_cohort
 from varcove.operators.flatten import vcf_to_wide
 from varcove.operators.reports import count_by_sample
 from varcove.plans.cohort import CohortTable
-from varcove.workspace import materialize
 from varcove.schema import COHORT_KEYS
-from varcove.sources.vcf import check_one_file_per_sample
+from varcove.sources.vcf import BatchError, check_one_file_per_sample
 
 
 def batch_rows(lines: DataFrame, keys: list[str] = COHORT_KEYS) -> DataFrame:
@@ -23,27 +27,51 @@ def ingest_batch_counts(lines: DataFrame) -> DataFrame:
     return count_by_sample(vcf_to_wide(lines, COHORT_KEYS))
 
 
+def samples_with_records(lines: DataFrame) -> DataFrame:
+    """Sample ids, as the cohort stores them, of the files that hold records."""
+    return lines.where(is_record(F.col("line"))).select(cohort_sample_id(F.col("file_name")).alias("sample_id")).distinct()
+
+
+def rows_of_new_samples(lines: DataFrame, ids: DataFrame) -> DataFrame:
+    """Cohort rows of only those files whose sample is one of ``ids``."""
+    keyed = lines.withColumn("_sample", cohort_sample_id(F.col("file_name")))
+    return batch_rows(keyed.join(ids.select(F.col("sample_id").alias("_sample")), "_sample", "left_semi").drop("_sample"))
+
+
 def ingest_vcf(lines: DataFrame, cohort: CohortTable, load_id: str | None = None) -> DataFrame:
     """Add every sample of the batch that the cohort does not hold yet.
 
     Fails before writing anything if two files give one sample id. Creates the
-    cohort if absent. With a ``load_id``, rerunning a stopped load finishes it
-    without inserting a row twice. Returns the batch's wide rows per sample.
+    cohort if absent. New samples are chosen by file name first, and only their files
+    are flattened. Malformed records are loaded all the same, and listed with their
+    problems in the table ``<cohort>__problems`` under the load's id. With a
+    ``load_id``, rerunning a stopped load finishes it without inserting a row twice.
+    Returns the batch's wide rows per sample.
     """
     check_one_file_per_sample(lines)
-    # Flatten once; the merge and the report both read the written rows.
-    wide = materialize(vcf_to_wide(lines, COHORT_KEYS), "ingest-batch")
-    cohort.merge_new_samples(conform_to_cohort(wide), load_id, materialize=False)
-    return count_by_sample(wide)
+    load_id = load_id or uuid.uuid4().hex
+    cohort.set_aside(validate_records(lines), load_id)
+    cohort.load_new_samples(samples_with_records(lines), lambda new: rows_of_new_samples(lines, new), load_id)
+    return ingest_batch_counts(lines)
+
+
+def check_batch_parses(lines: DataFrame) -> None:
+    """Raise BatchError when a record lacks fields or a position, as text of another kind does."""
+    broken = F.arrays_overlap("problems", F.array(F.lit("few_fields"), F.lit("bad_pos")))
+    found = validate_records(lines).where(broken).limit(5).collect()
+    if found:
+        shown = ", ".join(f"{r.file_name!r} line {r.line_no}: {', '.join(r.problems)}" for r in found)
+        raise BatchError(f"records that do not parse: {shown}")
 
 
 def replace_samples_from_batch(lines: DataFrame, cohort: CohortTable) -> None:
     """Every sample in the batch replaces whatever rows the cohort held for it.
 
-    The batch is flattened and written before any partition is swapped, so a
-    batch that fails to parse removes nothing; running it again gives the same
-    cohort.
+    A batch with records that do not parse is refused. The batch is flattened and
+    written before any partition is swapped, so a failure removes nothing; running it
+    again gives the same cohort.
     """
     check_one_file_per_sample(lines)
+    check_batch_parses(lines)
     cohort.create(if_absent=True)
     cohort.overwrite_samples(batch_rows(lines))

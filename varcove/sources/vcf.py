@@ -8,13 +8,13 @@ all read). Records are the data lines split on tabs into ten named fields.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varcove.functions.records import (
+    cohort_sample_id,
     is_blank,
     is_record,
     record_field_columns,
@@ -31,20 +31,40 @@ class BatchError(ValueError):
     """A batch of VCF files that must not be loaded as it is."""
 
 
-def _check_paths(paths: Iterable[str]) -> list[str]:
+def _matched_files(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of all files that a path or glob matches, also those that Spark would skip."""
+    sc = spark.sparkContext
+    path = sc._jvm.org.apache.hadoop.fs.Path(pattern)
+    system = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    names = []
+    for found in system.globStatus(path) or []:
+        inside = system.listStatus(found.getPath()) if found.isDirectory() else [found]
+        names += [f.getPath().getName() for f in inside]
+    # Checksums and the end mark that Hadoop writers leave hold no lines.
+    return [n for n in names if n != "_SUCCESS" and not (n.startswith(".") and n.endswith(".crc"))]
+
+
+def _check_paths(spark: SparkSession, paths: Iterable[str]) -> list[str]:
     out = []
     for p in paths:
-        base = os.path.basename(p.rstrip("/"))
-        if base.startswith("_") or base.startswith("."):
-            raise BatchError(f"{p}: Spark skips files whose name starts with '_' or '.'")
-        if base.endswith(".bgz"):
-            raise BatchError(f"{p}: rename block-gzip files to .gz so they are decompressed")
+        names = _matched_files(spark, p)
+        if not names:
+            raise BatchError(f"{p}: no such file")
+        for base in names:
+            _check_name(p, base)
         out.append(p)
     if not out:
         raise BatchError("no input paths")
     return out
 
 
+def _check_name(p: str, base: str) -> None:
+    if base.startswith(("_", ".")):
+        raise BatchError(f"{p}: Spark skips {base!r}, as its name starts with '_' or '.'")
+    if base.endswith(".bgz"):
+        raise BatchError(f"{p}: rename block-gzip file {base!r} to .gz so it is decompressed")
+
+
 def read_vcf_files(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
     """Raw VCF files (plain or .gz, paths or globs) as a line table.
 
@@ -53,7 +73,7 @@ def read_vcf_files(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame
     straight from storage carry no separate arrival time.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    raw = spark.read.text(_check_paths(paths))
+    raw = spark.read.text(_check_paths(spark, paths))
     name = F.col("_metadata.file_name")
     # The metadata file name is URL-encoded; keep a literal '+' while decoding.
     decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
@@ -103,7 +123,7 @@ def check_one_file_per_sample(lines: DataFrame) -> None:
     clashes = (
         lines.select("file_name")
         .distinct()
-        .groupBy(sample_id_of(F.col("file_name")).alias("sample_id"))
+        .groupBy(cohort_sample_id(F.col("file_name")).alias("sample_id"))
         .agg(F.count("*").alias("n_files"), F.min("file_name").alias("example"))
         .where("n_files > 1")
         .limit(5)
