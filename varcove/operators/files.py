@@ -123,3 +123,26 @@ def late_file_report(lines: DataFrame, max_delay_days: int = 7) -> DataFrame:
 def utc_day(ts) -> F.Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / _DAY_MICROS).cast("int"))
+
+
+def header_definition_conflicts(lines: DataFrame) -> DataFrame:
+    """Header definitions (reference, contigs, filters, attributes) that differ between files.
+
+    One row per section, id and definition where an id has two or more definitions,
+    with the files that hold it.
+    """
+    line = F.col("line")
+    is_reference = line.startswith("##reference=")
+    section = F.when(is_reference, "reference").otherwise(
+        F.regexp_extract(line, "^##(FILTER|INFO|FORMAT|contig)=<ID=", 1)
+    )
+    name = F.when(is_reference, "").otherwise(F.regexp_extract(line, "^##[A-Za-z]+=<ID=([^,>]*)", 1))
+    definitions = lines.where(line.startswith("##")).select(
+        "file_name", section.alias("section"), name.alias("id"),
+        F.substr(line, F.locate("=", line) + 1).alias("definition"),
+    ).where("section <> ''")
+    held = definitions.groupBy("section", "id", "definition").agg(
+        F.countDistinct("file_name").alias("n_files"), F.min("file_name").alias("first_file")
+    )
+    several = held.groupBy("section", "id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return held.join(several, ["section", "id"], "left_semi")

@@ -68,6 +68,7 @@ class CohortTable:
         self.key = key
         self.ledger = f"{name}__loads"
         self.quarantine = f"{name}__problems"
+        self.files = f"{name}__files"
 
     # -- life cycle -------------------------------------------------------
     def exists(self) -> bool:
@@ -121,8 +122,8 @@ class CohortTable:
     def drop(self) -> None:
         """Drop the table and its data files; an absent table is not an error."""
         self.spark.sql(f"DROP TABLE IF EXISTS {_qualified(self.name)} PURGE")
-        self.spark.sql(f"DROP TABLE IF EXISTS {_qualified(self.ledger)} PURGE")
-        self.spark.sql(f"DROP TABLE IF EXISTS {_qualified(self.quarantine)} PURGE")
+        for beside in (self.ledger, self.quarantine, self.files):
+            self.spark.sql(f"DROP TABLE IF EXISTS {_qualified(beside)} PURGE")
 
     # -- writes -----------------------------------------------------------
     def _table_order(self, rows: DataFrame) -> DataFrame:
@@ -173,6 +174,24 @@ class CohortTable:
         with dynamic_partition_overwrite(rows.sparkSession):
             rows.write.insertInto(self.quarantine, overwrite=True)
 
+    def _ensure_files(self) -> None:
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {_qualified(self.files)} "
+            "(sample_id STRING, file_name STRING, loaded_at TIMESTAMP) USING parquet"
+        )
+
+    def remember_files(self, chosen: DataFrame) -> None:
+        """Record from which file (``file_name``) each ``sample_id`` is loaded."""
+        self._ensure_files()
+        chosen.select("sample_id", "file_name", F.current_timestamp()).write.insertInto(self.files)
+
+    def loaded_files(self) -> DataFrame:
+        """The file that each streamed sample was last loaded from."""
+        self._ensure_files()
+        return self._fresh(self.files).groupBy("sample_id").agg(
+            F.max_by("file_name", "loaded_at").alias("file_name")
+        )
+
     # -- merge ------------------------------------------------------------
     def _ensure_ledger(self) -> None:
         self.spark.sql(

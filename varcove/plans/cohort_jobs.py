@@ -145,3 +145,7 @@ def run_sample_qc_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_allele_count_spectrum(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sites.allele_count_spectrum(cohort_of(spark, tables_dir))
+
+
+def run_similar_sample_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sites.similar_sample_pairs(cohort_of(spark, tables_dir), 0.5)

@@ -85,3 +85,7 @@ def run_ingest_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_genotype_quality_recalibration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.genotype_quality_recalibration(lines_of(spark, tables_dir))
+
+
+def run_header_definition_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return files.header_definition_conflicts(lines_of(spark, tables_dir))

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varcove.operators import compare
+from varcove.functions.text import plain_long
+from varcove.operators import compare, sites
 from varcove.operators.conform import conform_to_cohort
 from varcove.operators.flatten import pivot_attributes, vcf_to_wide
 from varcove.operators.merge import anti_join_new_samples
@@ -176,3 +177,21 @@ def run_sorted_sample_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, folder = new_database(spark, "sorted")
     rows = read_table(spark, tables_dir, "cohort_variants")
     return exports.sorted_sample_export(spark, rows, f"{folder}/sorted")
+
+
+def run_restage_exported_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two exports in turn, each staged again from its folders; all staged rows afterwards."""
+    database, folder = new_database(spark, "restage")
+    for table in _tables(spark, tables_dir, "cohort_variants", "staging_wide"):
+        staged_plan.restage_exports(spark, table, f"{folder}/export", database)
+    rows = staged_plan.all_staged_rows(spark, database)
+    return rows.select(*COHORT_COLUMNS, *[c for c in rows.columns if c not in COHORT_COLUMNS])
+
+
+def run_build_joint_callset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The joint call set as a table sorted by place, so a region's query skips most of its files."""
+    database, _ = new_database(spark, "joint")
+    calls = sites.joint_callset(read_table(spark, tables_dir, "cohort_variants"))
+    place = [F.col("chrom"), plain_long(F.col("pos"))]
+    calls.repartitionByRange(*place).sortWithinPartitions(*place).write.format("parquet").saveAsTable(f"{database}.callset")
+    return spark.table(f"{database}.callset")

@@ -4,23 +4,22 @@ Sources are file streams with a declared schema; progress lives in a
 checkpoint folder, so a stopped query restarts where it left off. Sinks are
 written so that replaying a micro-batch after a failure rewrites the same
 output instead of adding to it: either the complete result of a stateful
-aggregation, a folder keyed by batch id, or a cohort load keyed by batch id.
+aggregation, a folder keyed by batch id, or whole samples of the cohort.
 """
 
 from __future__ import annotations
 
-import hashlib
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from varcove.functions.records import is_record, sample_id_of
+from varcove.functions.records import cohort_sample_id, is_record, sample_id_of
 from varcove.operators.files import utc_day
 from varcove.plans.cohort import CohortTable
 from varcove.plans.ingest import batch_rows
 from varcove.schema import LINES_SCHEMA
 from varcove.sources.tables import spread
+from varcove.workspace import materialize
 
 _DAY_MICROS = 86_400 * 1_000_000
 
@@ -116,17 +115,20 @@ def late_files(partials: DataFrame) -> DataFrame:
     return partials.where(F.col("late")).select("file_name", "day").distinct()
 
 
-def earliest_file_per_sample(lines: DataFrame) -> DataFrame:
-    """Only the lines of each sample's earliest-landed file in ``lines``."""
-    files = lines.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
-    first = Window.partitionBy("sample_id").orderBy("landed_at", "file_name")
-    keep = (
-        files.withColumn("sample_id", sample_id_of(F.col("file_name")))
-        .withColumn("_n", F.row_number().over(first))
-        .where("_n = 1")
-        .select("file_name")
+def files_to_load(batch: DataFrame, cohort: CohortTable) -> DataFrame:
+    """``sample_id`` and ``file_name`` of the batch's files that the cohort takes.
+
+    A sample that the cohort lacks takes its earliest-landed file of the batch. A sample
+    that a stream loaded takes further lines of the same file, and no other file.
+    """
+    files = batch.groupBy("file_name").agg(F.min("landed_at").alias("landed_at")).withColumn(
+        "sample_id", cohort_sample_id(F.col("file_name"))
     )
-    return lines.join(keep, "file_name", "left_semi")
+    held = cohort.sample_ids()
+    first = F.min_by("file_name", F.struct("landed_at", "file_name")).alias("file_name")
+    new = files.join(held, "sample_id", "left_anti").groupBy("sample_id").agg(first)
+    more = files.join(held, "sample_id", "left_semi").join(cohort.loaded_files(), ["sample_id", "file_name"], "left_semi")
+    return new.unionByName(more.select("sample_id", "file_name"))
 
 
 def stream_ingest(
@@ -135,18 +137,18 @@ def stream_ingest(
 ) -> StreamingQuery:
     """Load landed VCF files into the cohort, each new sample once.
 
-    A batch holds whole files. Within a batch, a sample's earliest-landed file
-    is loaded; files of samples the cohort already holds add nothing. Each
-    batch is one cohort load keyed by the checkpoint and batch id, so a batch
-    replayed after a stop completes that load without adding rows twice.
+    The lines of one VCF file may arrive over several batches: a sample is then built
+    again from all lines of its file that have landed. Every batch replaces whole
+    samples, so a batch replayed after a stop gives the same cohort.
     """
     cohort.create(if_absent=True)
-    stream_key = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
     lines = read_landed_lines(spark, source, file_pattern, max_files_per_trigger)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        rows = batch_rows(earliest_file_per_sample(spread(batch)))
-        cohort.merge_new_samples(rows, load_id=f"stream-{stream_key}-{batch_id}")
+        chosen = materialize(files_to_load(spread(batch), cohort), "stream-files")
+        cohort.remember_files(chosen)
+        landed = batch.sparkSession.read.schema(LINES_SCHEMA).option("pathGlobFilter", file_pattern).parquet(source)
+        cohort.overwrite_samples(batch_rows(spread(landed).join(chosen, "file_name", "left_semi")))
 
     query = (
         lines.writeStream.foreachBatch(load)
