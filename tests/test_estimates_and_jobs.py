@@ -111,6 +111,17 @@ def test_sorted_export_ranks_follow_genomic_order(spark, odd_dir):
         assert keys == sorted(keys)
 
 
+def test_sorted_export_writes_each_file_in_order(spark, mid_dir, scratch):
+    from varcove.plans.exports import sorted_sample_export
+
+    sorted_sample_export(spark, read_table(spark, mid_dir, "cohort_variants"), str(scratch / "sorted"))
+    files = list((scratch / "sorted").rglob("*.parquet"))
+    assert files
+    for file in files:
+        ranks = pd.read_parquet(file, columns=["rank"])["rank"].tolist()
+        assert ranks == list(range(ranks[0], ranks[0] + len(ranks)))
+
+
 def test_preview_rows_are_table_rows(spark, odd_dir):
     rows = cohort_jobs.run_preview_rows(spark, odd_dir).collect()
     table = read_table(spark, odd_dir, "cohort_variants")
