@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varcove.llm.near_copies import group_near_copies
-from varcove.llm.packing import pack_documents
+from varcove.llm.packing import pack_texts, training_ranks
 from varcove.llm.quality import judge_quality
 from varcove.llm.repeats import remove_repeats
 from varcove.llm.secrets import scan_secrets
@@ -49,8 +49,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Lay the texts into training sequences."""
-    return pack_documents(docs)
+    """Lay the texts into training sequences by their token ids."""
+    return pack_texts(docs, training_ranks())
 
 
 STAGES = [

@@ -218,6 +218,21 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", pat
     return _add_column(docs, text_col, "ids", "array<int>", maker)
 
 
+def count_tokens(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", pattern: str = PATTERN) -> DataFrame:
+    """``docs`` with ``text_col`` replaced by the number of its token ids, ``n_tokens``.
+
+    The ids are those of ``encode``; a null or empty text has none. A column named
+    ``n_tokens`` is replaced.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(ranks))
+
+    def maker():
+        encoder = unit_encoder(shared.value, pattern)
+        return lambda texts: encoder(texts.to_pylist()).value_lengths().cast(pa.int64())
+
+    return _add_column(docs, text_col, "n_tokens", "long", maker)
+
+
 def decode(tokens: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids") -> DataFrame:
     """``tokens`` with ``ids_col`` replaced by the bytes it stands for, ``decoded``.
 

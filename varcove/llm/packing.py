@@ -11,6 +11,7 @@ one poorly filled sequence per shard and length is the price.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -18,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varcove.llm.bpe import count_tokens, read_ranks
 from varcove.llm.words import words
 from varcove.sources.tables import read_table
 
@@ -117,10 +119,14 @@ def pack_documents(
     A null or blank text has one piece without tokens and without a sequence. Null and
     repeated ids are packed like any other. An empty table gives an empty result.
     """
-    longest = max(lengths)
     count = (F.size(words(F.col(f"`{text_col}`"))) if n_tokens is None else n_tokens).cast("long")
     sizes = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), count.alias("total"))
-    shards = 1 + docs.count() // SHARD_ROWS
+    return _pack_sizes(sizes, 1 + docs.count() // SHARD_ROWS, lengths)
+
+
+def _pack_sizes(sizes: DataFrame, shards: int, lengths: Sequence[int]) -> DataFrame:
+    """Packed pieces of texts given by ``doc_id`` and their number of tokens, ``total``."""
+    longest = max(lengths)
     last = F.greatest(F.ceil(F.col("total") / longest) - 1, F.lit(0).cast("long"))
     pieces = sizes.select("doc_id", "total", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("piece"))
     start = F.col("piece") * longest
@@ -133,6 +139,28 @@ def pack_documents(
     return dealt.mapInArrow(lambda b: _pack_shards(b, lengths), PACKED)
 
 
-def run_pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The sequence and position of every text of ``documents``."""
-    return pack_documents(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+def pack_texts(
+    docs: DataFrame,
+    ranks: dict[bytes, int],
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    lengths: Sequence[int] = LENGTHS,
+) -> DataFrame:
+    """``pack_documents`` by the token ids that the vocabulary ``ranks`` gives each text.
+
+    ``start`` and ``n_tokens`` count ids of ``bpe.encode``, so a sequence never holds
+    more of them than its length, whatever the language or spacing of the texts.
+    """
+    texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text_col}`").alias("text"))
+    sizes = count_tokens(texts, ranks).withColumnRenamed("n_tokens", "total")
+    return _pack_sizes(sizes, 1 + docs.count() // SHARD_ROWS, lengths)
+
+
+def training_ranks(tokenizer_dir: str | None = None) -> dict[bytes, int]:
+    """The vocabulary ``byte_bpe_50k.tiktoken`` of ``tokenizer_dir``, by default of the folder TOKENIZER_DIR."""
+    return read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+
+def run_pack_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The sequence and position of every text of ``documents``, by its token ids."""
+    return pack_texts(read_table(spark, tables_dir, "documents").select("doc_id", "text"), training_ranks(tokenizer_dir))
