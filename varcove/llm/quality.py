@@ -113,20 +113,23 @@ FEATURES = {
 }
 
 
-def consistency_factor(share: float, p: int) -> float:
-    """What the covariance of the closest ``share`` of normal points is multiplied by.
+def chi_square_share(x: float, p: int) -> float:
+    """The share of the chi-square distribution with ``p`` degrees of freedom, an even number, below ``x``."""
+    return 1 - math.exp(-x / 2) * sum((x / 2) ** i / math.factorial(i) for i in range(p // 2))
 
-    ``p`` is the even number of dimensions; then the chi-square distribution has a
-    closed form.
-    """
-    def below(x: float, k: int) -> float:
-        return 1 - math.exp(-x / 2) * sum((x / 2) ** i / math.factorial(i) for i in range(k // 2))
 
+def chi_square_quantile(share: float, p: int) -> float:
+    """Below which value ``share`` of the same distribution lies."""
     low, high = 0.0, 1000.0
     for _ in range(80):
         mid = (low + high) / 2
-        low, high = (mid, high) if below(mid, p) < share else (low, mid)
-    return share / below(low, p + 2)
+        low, high = (mid, high) if chi_square_share(mid, p) < share else (low, mid)
+    return low
+
+
+def consistency_factor(share: float, p: int) -> float:
+    """What the covariance of the closest ``share`` of normal points in ``p`` dimensions is multiplied by."""
+    return share / chi_square_share(chi_square_quantile(share, p), p + 2)
 
 
 def whitened(fits: DataFrame, p: int) -> DataFrame:
@@ -193,7 +196,7 @@ def judge_quality(
     docs: DataFrame,
     text_col: str = "text",
     group_cols: tuple[str, ...] = ("lang", "source"),
-    cutoff: float = 25.0,
+    ordinary: float = 0.999,
     share: float = 0.75,
     steps: int = 3,
 ) -> DataFrame:
@@ -201,7 +204,9 @@ def judge_quality(
 
     A text fails the base rules when it has fewer than 20 words, or when more than
     30 percent of its words stand in repeated 8-word windows. Of the others, those
-    whose squared Mahalanobis distance exceeds ``cutoff`` are not kept. Only texts
+    whose squared Mahalanobis distance is too large are not kept. The limit is the
+    quantile ``ordinary`` of the chi-square distribution with one degree of freedom for
+    each statistic: 18.5 for 0.999 and four. Only texts
     that pass the base rules shape the estimates.
 
     A null text has no words and fails. Null group values form a group of their own
@@ -220,6 +225,7 @@ def judge_quality(
     names = list(FEATURE_FLOORS)
     fits = fit_groups(stats.where(~F.col("base_failed")), groups, names, share, steps)
     judged = stats.join(fits, groups, "left").withColumn("distance", squared_distance(names))
+    cutoff = chi_square_quantile(ordinary, len(names))
     judged = judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= cutoff, F.lit(True)))
     results = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "distance", "base_failed", "kept"]
     carried = [F.col(f"row.`{c}`") for c in others if c.lower() not in results]
