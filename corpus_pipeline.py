@@ -2,7 +2,8 @@
 
 Every stage is a function of (spark, docs, tables_dir). It works on all that the
 stage before it kept, and its result is written as Parquet before the next one
-reads it. All but the last return the columns of ``documents``.
+reads it. All but the last return the columns of ``documents``; the last returns the
+token ids of the cleaned texts with their places in the sequences.
 """
 
 from __future__ import annotations
@@ -49,8 +50,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Lay the texts into training sequences by their token ids."""
-    return pack_texts(docs, training_ranks())
+    """Lay the token ids of the texts into training sequences."""
+    return pack_texts(docs, training_ranks(), with_ids=True)
 
 
 STAGES = [

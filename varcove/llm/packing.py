@@ -19,12 +19,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varcove.llm.bpe import count_tokens, read_ranks
+from varcove.llm.bpe import count_tokens, encode, read_ranks
 from varcove.llm.words import words
 from varcove.sources.tables import read_table
 
 LENGTHS = (512, 1024, 2048, 4096)
 SHARD_ROWS = 100_000
+#: Bytes of text in a shard whose token ids are carried along; a text has no more ids than bytes.
+SHARD_BYTES = 32_000_000
+OUTPUT_ROWS = 2_000
 PACKED = (
     "doc_id long, piece int, start long, n_tokens long, sequence_id long, sequence_length int, position int"
 )
@@ -74,19 +77,22 @@ def _pack_shards(batches: Iterator[pa.RecordBatch], lengths: Sequence[int]) -> I
     """Packed pieces of each shard, from rows sorted by shard and falling size."""
     held: list[pa.RecordBatch] = []
 
-    def done() -> pa.RecordBatch:
+    def done() -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(held)
         sizes = rows["n_tokens"].to_pylist()
         filled = [s for s in sizes if s]
         sequence, position, final = pack_pieces(filled, lengths)
         shard = held[0].column("shard")[0].as_py()
         empty = [None] * (len(sizes) - len(filled))
-        columns = [rows[c].combine_chunks() for c in ("doc_id", "piece", "start", "n_tokens")]
-        return pa.RecordBatch.from_arrays(
-            [*columns, pa.array([(shard << 32) + s for s in sequence] + empty, pa.int64()),
-             pa.array([final[s] for s in sequence] + empty, pa.int32()), pa.array(position + empty, pa.int32())],
-            [f.split()[0] for f in PACKED.split(", ")],
-        )
+        packed = rows.drop_columns("shard")
+        for name, values, kind in (
+            ("sequence_id", [(shard << 32) + s for s in sequence], pa.int64()),
+            ("sequence_length", [final[s] for s in sequence], pa.int32()),
+            ("position", position, pa.int32()),
+        ):
+            packed = packed.append_column(name, pa.array(values + empty, kind))
+        names = [f.split()[0] for f in PACKED.split(", ")]
+        yield from packed.select(names + ["ids"] * ("ids" in packed.column_names)).to_batches(OUTPUT_ROWS)
 
     for batch in batches:
         shard = batch.column("shard").to_numpy()
@@ -95,11 +101,11 @@ def _pack_shards(batches: Iterator[pa.RecordBatch], lengths: Sequence[int]) -> I
             if start == end:
                 continue
             if held and held[0].column("shard")[0].as_py() != shard[start]:
-                yield done()
+                yield from done()
                 held.clear()
             held.append(batch.slice(start, end - start))
     if held:
-        yield done()
+        yield from done()
 
 
 def pack_documents(
@@ -125,18 +131,24 @@ def pack_documents(
 
 
 def _pack_sizes(sizes: DataFrame, shards: int, lengths: Sequence[int]) -> DataFrame:
-    """Packed pieces of texts given by ``doc_id`` and their number of tokens, ``total``."""
+    """Packed pieces of texts given by ``doc_id`` and their number of tokens, ``total``.
+
+    Where ``sizes`` has the token ids too, in ``ids``, each piece carries its own.
+    """
     longest = max(lengths)
+    carried = ["ids"] * ("ids" in sizes.columns)
     last = F.greatest(F.ceil(F.col("total") / longest) - 1, F.lit(0).cast("long"))
-    pieces = sizes.select("doc_id", "total", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("piece"))
+    own = lambda p: [F.slice("ids", (p * longest + 1).cast("int"), F.lit(longest)).alias("ids") for _ in carried]
+    cut = F.transform(F.sequence(F.lit(0).cast("long"), last), lambda p: F.struct(p.alias("piece"), *own(p)))
+    pieces = sizes.select("doc_id", "total", F.inline(cut))
     start = F.col("piece") * longest
     pieces = pieces.select(
         F.pmod(F.xxhash64("doc_id", "total", "piece"), F.lit(shards)).alias("shard"), "doc_id",
         F.col("piece").cast("int").alias("piece"), start.alias("start"),
-        F.least(F.col("total") - start, F.lit(longest)).alias("n_tokens"),
+        F.least(F.col("total") - start, F.lit(longest)).alias("n_tokens"), *carried,
     )
     dealt = pieces.repartition(shards, "shard").sortWithinPartitions("shard", F.desc("n_tokens"), "doc_id", "piece")
-    return dealt.mapInArrow(lambda b: _pack_shards(b, lengths), PACKED)
+    return dealt.mapInArrow(lambda b: _pack_shards(b, lengths), PACKED + ", ids array<int>" * len(carried))
 
 
 def pack_texts(
@@ -145,13 +157,20 @@ def pack_texts(
     id_col: str = "doc_id",
     text_col: str = "text",
     lengths: Sequence[int] = LENGTHS,
+    with_ids: bool = False,
 ) -> DataFrame:
     """``pack_documents`` by the token ids that the vocabulary ``ranks`` gives each text.
 
     ``start`` and ``n_tokens`` count ids of ``bpe.encode``, so a sequence never holds
     more of them than its length, whatever the language or spacing of the texts.
+    With ``with_ids`` every piece has its own ones in the column ``ids``; those of a
+    sequence, joined in order of ``position``, are what it is trained on.
     """
     texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text_col}`").alias("text"))
+    if with_ids:
+        shards = 1 + (docs.agg(F.sum(F.octet_length(F.col(f"`{text_col}`")))).first()[0] or 0) // SHARD_BYTES
+        tokens = encode(texts, ranks)
+        return _pack_sizes(tokens.withColumn("total", F.size("ids").cast("long")), shards, lengths)
     sizes = count_tokens(texts, ranks).withColumnRenamed("n_tokens", "total")
     return _pack_sizes(sizes, 1 + docs.count() // SHARD_ROWS, lengths)
 
