@@ -7,7 +7,9 @@ may therefore be cut before such spaces, its units encoded apart, and the ids jo
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Hashable
+from itertools import islice
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -18,29 +20,39 @@ from varcove.llm.hashing import concatenated_ranges
 SAFE_CUT = re.compile(r"(?<=[!-~À-ɏ])(?= )")
 MOST_UNITS = 1_000_000
 
+_kept: dict[Hashable, Any] = {}
 
-class UnitEncoder:
-    """Encodes texts with ``encode``, which returns the ids of each string in a list.
 
-    The ids of about a million units are remembered between calls.
+def kept_in_worker(key: Hashable, make: Callable[[], Any]) -> Any:
+    """What ``make`` returned for ``key`` in an earlier task of this Python worker, else a new one.
+
+    Only the last key's is kept, so that a worker's memory stays bounded.
     """
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make()
+    return _kept[key]
 
-    def __init__(self, encode: Callable[[list[str]], list[np.ndarray]]) -> None:
-        self.encode = encode
-        self._forget()
 
-    def _forget(self) -> None:
+def _starts_with_more_space(units: list[str]) -> np.ndarray:
+    return np.array([u[:1] == " " and (len(u) == 1 or u[1].isspace()) for u in units], bool)
+
+
+class Units:
+    """Numbers the distinct units of texts, in the order in which they are met."""
+
+    def __init__(self) -> None:
         self.known: dict[str, int] = {}
         self.odd = np.empty(0, bool)
-        self.flat, self.sizes = np.empty(0, np.int32), np.empty(0, np.int64)
 
-    def _units(self, text: str, place: Callable[[str], int]) -> np.ndarray:
-        return np.array([place(u) for u in SAFE_CUT.split(text)], np.int64)
+    def __len__(self) -> int:
+        return len(self.known)
 
-    def __call__(self, texts: list[str | None]) -> pa.ListArray:
-        """The ids of each text as an Arrow array of lists; none for a null or empty text."""
-        if len(self.known) > MOST_UNITS:
-            self._forget()
+    def _new_after(self, before: int) -> list[str]:
+        return list(islice(self.known, before, None))
+
+    def places(self, texts: list[str | None]) -> tuple[list[np.ndarray], list[str]]:
+        """The numbers of each text's units, and the units that are new; none for a null or empty text."""
         known, before = self.known, len(self.known)
 
         class Places(dict):
@@ -58,13 +70,33 @@ class UnitEncoder:
             own = np.fromiter(map(after_space.__getitem__, rest), np.int64, len(rest))
             places.append(np.append(known.setdefault(first, len(known)), own) if first else own)
         # A space beside other white space may belong to a longer token; such texts are cut with care.
-        names = list(known)[before:]
-        self.odd = np.append(self.odd, np.array([u[:1] == " " and (len(u) == 1 or u[1].isspace()) for u in names], bool))
+        self.odd = np.append(self.odd, _starts_with_more_space(self._new_after(before)))
         for i, own in enumerate(places):
             if self.odd[own].any():
-                places[i] = self._units(texts[i], lambda u: known.setdefault(u, len(known)))
-        names = list(known)[before:]
-        self.odd = np.append(self.odd, np.array([u[:1] == " " and (len(u) == 1 or u[1].isspace()) for u in names[len(self.odd) - before :]], bool))
+                places[i] = np.array([known.setdefault(u, len(known)) for u in SAFE_CUT.split(texts[i])], np.int64)
+        self.odd = np.append(self.odd, _starts_with_more_space(self._new_after(len(self.odd))))
+        return places, self._new_after(before)
+
+
+class UnitEncoder:
+    """Encodes texts with ``encode``, which returns the ids of each string in a list.
+
+    The ids of about a million units are remembered between calls.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list[np.ndarray]]) -> None:
+        self.encode = encode
+        self._forget()
+
+    def _forget(self) -> None:
+        self.units = Units()
+        self.flat, self.sizes = np.empty(0, np.int32), np.empty(0, np.int64)
+
+    def __call__(self, texts: list[str | None]) -> pa.ListArray:
+        """The ids of each text as an Arrow array of lists; none for a null or empty text."""
+        if len(self.units) > MOST_UNITS:
+            self._forget()
+        places, names = self.units.places(texts)
         coded = self.encode(names) if names else []
         self.sizes = np.append(self.sizes, np.array([len(c) for c in coded], np.int64))
         self.flat = np.concatenate([self.flat, *coded]).astype(np.int32, copy=False)
