@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame
 
-TABLES = ["vcf_lines", "variant_attributes", "staging_wide", "cohort_variants"]
+TABLES = ["vcf_lines", "variant_attributes", "staging_wide", "cohort_variants", "population_variants"]
 
 
 def duckdb_result(tables_dir: str, sql: str) -> pd.DataFrame:

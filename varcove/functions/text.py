@@ -38,3 +38,9 @@ def plain_int(c: Column) -> Column:
     """An int from trimmed text holding one plain integer, else null."""
     t = F.trim(c)
     return F.when(t.rlike(_PLAIN_INTEGER), t.try_cast("int"))
+
+
+def short_whole_number(c: Column) -> Column:
+    """A bigint from trimmed text of 1 to 18 digits, else null."""
+    t = F.trim(c)
+    return F.when(t.rlike("^[0-9]{1,18}$"), t.try_cast("bigint"))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varcove.operators import cohort_stats, models, reports, sites
-from varcove.operators.flatten import pivot_attributes
+from varcove.operators import alleles, cohort_stats, models, reports, sites
+from varcove.operators.flatten import pivot_attributes, vcf_to_wide
 from varcove.sources.tables import read_table
 
 
@@ -149,3 +149,13 @@ def run_allele_count_spectrum(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def run_similar_sample_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sites.similar_sample_pairs(cohort_of(spark, tables_dir), 0.5)
+
+
+def run_normalize_alleles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return alleles.normalize_alleles(cohort_of(spark, tables_dir))
+
+
+def run_annotate_batch_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alleles of the samples in ``vcf_lines``, annotated from the cohort."""
+    batch = vcf_to_wide(read_table(spark, tables_dir, "vcf_lines"), ["ad", "gt"])
+    return alleles.annotate_batch_frequency(batch, cohort_of(spark, tables_dir))
