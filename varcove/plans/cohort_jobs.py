@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varcove.operators import alleles, cohort_stats, models, reports, sites
+from varcove.operators import alleles, cohort_stats, models, reports, sites, structure
 from varcove.operators.flatten import pivot_attributes, vcf_to_wide
 from varcove.sources.tables import read_table
 
@@ -159,3 +159,7 @@ def run_annotate_batch_frequency(spark: SparkSession, tables_dir: str) -> DataFr
     """Alleles of the samples in ``vcf_lines``, annotated from the cohort."""
     batch = vcf_to_wide(read_table(spark, tables_dir, "vcf_lines"), ["ad", "gt"])
     return alleles.annotate_batch_frequency(batch, cohort_of(spark, tables_dir))
+
+
+def run_sample_principal_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return structure.sample_principal_components(cohort_of(spark, tables_dir))
