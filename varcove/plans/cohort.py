@@ -160,11 +160,14 @@ class CohortTable:
 
     def delete_sample(self, sample_id: str) -> None:
         """Remove all rows of one sample (exact, case-sensitive match)."""
+        self.delete_samples([sample_id])
+
+    def delete_samples(self, ids: list[str]) -> None:
+        """Remove all rows of several samples in one statement."""
         self._ensure_managed()
-        self.spark.sql(
-            f"ALTER TABLE {_qualified(self.name)} DROP IF EXISTS "
-            f"PARTITION ({quote_ident(self.key)} = {sql_string(sample_id)})"
-        )
+        parts = ", ".join(f"PARTITION ({quote_ident(self.key)} = {sql_string(i)})" for i in ids)
+        if parts:
+            self.spark.sql(f"ALTER TABLE {_qualified(self.name)} DROP IF EXISTS {parts}")
 
     def set_aside(self, problems: DataFrame, load_id: str) -> None:
         """Keep a load's problem records in the quarantine table, replacing those of a rerun."""
