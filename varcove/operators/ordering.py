@@ -58,3 +58,21 @@ def number_within_groups(
         *[sorted_rows[c] for c in df.columns],
         (F.col("_offset") + sorted_rows["_row"] - F.col("_first") + 1).cast("bigint").alias(name),
     )
+
+
+def running_total(df: DataFrame, groups: list[str], order: str, value: str, name: str) -> DataFrame:
+    """``df`` plus ``name``: the sum of ``value`` over a group's rows up to this one by ``order``.
+
+    ``order`` has no value twice in a group. A group may span many tasks: each one adds up the
+    rows of its own range, and takes what earlier ranges of the group sum to from a
+    table with a row for each range.
+    """
+    keys = [F.col(c).asc_nulls_first() for c in [*groups, order]]
+    ranged = materialize(df.repartitionByRange(*keys).withColumn("_range", F.spark_partition_id()), "ranges")
+    sums = ranged.groupBy(*groups, "_range").agg(F.sum(value).alias("_sum"))
+    earlier = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = sums.select(*groups, "_range", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before")).alias("s")
+    own = F.sum(value).over(Window.partitionBy("_range", *groups).orderBy(order))
+    r = ranged.withColumn("_own", own).alias("r")
+    same = [F.col(f"r.{c}").eqNullSafe(F.col(f"s.{c}")) for c in [*groups, "_range"]]
+    return r.join(before, same).select(*[f"r.{c}" for c in df.columns], (F.col("_own") + F.col("_before")).alias(name))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varcove.operators import alleles, cohort_stats, models, reports, sites, structure
+from varcove.operators import alleles, cohort_stats, models, reports, sites, structure, zygosity
 from varcove.operators.flatten import pivot_attributes, vcf_to_wide
 from varcove.sources.tables import read_table
 
@@ -163,3 +163,16 @@ def run_annotate_batch_frequency(spark: SparkSession, tables_dir: str) -> DataFr
 
 def run_sample_principal_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return structure.sample_principal_components(cohort_of(spark, tables_dir))
+
+
+def people_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cohort whose samples share sites by descent."""
+    return read_table(spark, tables_dir, "population_variants")
+
+
+def run_runs_of_homozygosity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return zygosity.runs_of_homozygosity(people_of(spark, tables_dir))
+
+
+def run_hardy_weinberg_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return zygosity.hardy_weinberg_test(people_of(spark, tables_dir))
