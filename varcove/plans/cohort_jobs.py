@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varcove.operators import alleles, cohort_stats, models, reports, sites, structure, zygosity
+from varcove.operators import alleles, cohort_stats, deletions, independence, models, reports, sites, structure, zygosity
 from varcove.operators.flatten import pivot_attributes, vcf_to_wide
 from varcove.sources.tables import read_table
 
@@ -176,3 +176,11 @@ def run_runs_of_homozygosity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_hardy_weinberg_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     return zygosity.hardy_weinberg_test(people_of(spark, tables_dir))
+
+
+def run_merge_deletion_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deletions.merge_deletion_calls(people_of(spark, tables_dir))
+
+
+def run_independent_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return independence.independent_sites(people_of(spark, tables_dir))
