@@ -26,15 +26,21 @@ DEFAULT_RULES = [
 ]
 
 
+def _after_scheme(url: Column) -> Column:
+    """What follows the first ``://``; null without one."""
+    at = F.locate("://", url)
+    return F.when(at > 0, F.substr(url, at + 3))
+
+
 def host_of(url: Column) -> Column:
-    """What stands between ``://`` and the path, query or fragment, A-Z lower-cased; else empty."""
-    host = F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1)
+    """What stands between the first ``://`` and the path, query or fragment, A-Z lower-cased; else empty."""
+    host = F.regexp_extract(_after_scheme(url), "^[^/?#]*", 0)
     return F.coalesce(F.translate(host, string.ascii_uppercase, string.ascii_lowercase), F.lit(""))
 
 
 def path_of(url: Column) -> Column:
     """What stands between the host and the query or fragment; else empty."""
-    return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*(/[^?#]*)", 1), F.lit(""))
+    return F.coalesce(F.regexp_extract(_after_scheme(url), "^[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", otherwise: str = "allow") -> DataFrame:
@@ -76,12 +82,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", otherwi
     known = clean.select(expression(F.col("host"), F.col("path")).alias("expression"), "host", "path", "verdict").select(
         digest.alias("rule_digest"), F.concat("host", "path").alias("rule"), F.length("host").alias("host_chars"), F.col("verdict").alias("rule_verdict")
     )
-    met = asked.join(
-        known,
-        (F.substring("digest", 1, 8) == F.substring("rule_digest", 1, 8)) & (F.col("digest") == F.col("rule_digest")),
-        "left",
-    )
-    best = F.max(F.when(F.col("rule").isNotNull(), F.struct(F.length("rule").alias("chars"), "host_chars", "rule", "rule_verdict"))).alias("best")
+    met = asked.join(known, F.substring("digest", 1, 8) == F.substring("rule_digest", 1, 8), "left")
+    # Short prefixes may meet by chance; the full digests tell.
+    best = F.max(F.when(F.col("digest") == F.col("rule_digest"), F.struct(F.length("rule").alias("chars"), "host_chars", "rule", "rule_verdict"))).alias("best")
     judged = met.groupBy("at").agg(*[F.first(c).alias(c) for c in ("row", "host", "path")], best)
     return judged.select(
         *[F.col(f"row.`{c}`") for c in rest], "host", "path", F.col("best.rule").alias("rule"),

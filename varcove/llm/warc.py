@@ -22,14 +22,16 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter
 
 from varcove.llm.files import create, locate, new_file, open_input
 from varcove.sources.tables import read_table
-from varcove.workspace import new_run_folder
+from varcove.workspace import materialize, new_run_folder
 
 SCHEMA = (
-    "record_type string, page_id long, refers_to long, url string, payload_digest string, payload_bytes long, payload binary"
+    "record_type string, record_id string, page_id long, refers_to long, url string, payload_digest string, payload_bytes long, payload binary"
 )
-COLUMNS = {"record_type": "WARC-Type", "page_id": "WARC-Record-ID", "refers_to": "WARC-Refers-To", "url": "WARC-Target-URI"}
+HEADER_COLUMNS = ["record_type", "record_id", "page_id", "refers_to", "url"]
 READ_BYTES = 1 << 20
-FILES_A_PARTITION = 4
+PARTITION_BYTES = 64 << 20
+#: A folder with the names of the archives that finished tasks have written.
+WRITTEN = "_written"
 
 
 def page_uri(page_id: int | None) -> str:
@@ -37,8 +39,9 @@ def page_uri(page_id: int | None) -> str:
 
 
 def page_of(uri: str | None) -> int | None:
-    number = (uri or "")[len("<urn:page:") : -1]
-    return int(number) if number else None
+    """The page that a record id names; null for ids of another form."""
+    named = re.fullmatch(r"<urn:page:(-?\d+)>", uri or "")
+    return int(named[1]) if named else None
 
 
 def record(page_id: int | None, url: str | None, payload: bytes, first: int | None, is_revisit: bool) -> bytes:
@@ -67,7 +70,10 @@ def record(page_id: int | None, url: str | None, payload: bytes, first: int | No
 
 
 def write_warc(pages: DataFrame, folder: str, least_bytes: int = 0, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """Write a record for every row of ``pages`` into ``folder``; returns path and n_records of the files.
+    """Write a record for every row of ``pages`` into the new ``folder``; returns name and n_records of the files.
+
+    The names are stored in the folder too, and readers take only those files. So what a task
+    that failed has left behind is not read.
 
     Of rows with equal payloads of at least ``least_bytes`` bytes, those with the smallest
     id hold the response and the others revisit it. A null payload is an empty one. A
@@ -92,9 +98,11 @@ def write_warc(pages: DataFrame, folder: str, least_bytes: int = 0, id_col: str
                 count += 1
         if stream:
             stream.close()
-            yield pa.RecordBatch.from_pylist([{"path": path, "n_records": count}])
+            yield pa.RecordBatch.from_pylist([{"name": path.rpartition("/")[2], "n_records": count}])
 
-    return told.mapInArrow(write, "path string, n_records long")
+    files = materialize(told.mapInArrow(write, "name string, n_records long"), "warc-files")
+    files.select("name").write.text(f"{folder.rstrip('/')}/{WRITTEN}")
+    return files
 
 
 def members(stream) -> Iterator["Member"]:
@@ -122,14 +130,14 @@ class Member:
         self.ready += self.unpacker.decompress(data, least)
         return True
 
-    def headers(self) -> dict[str, str]:
-        """The lines up to the next empty one, by name; the first line under an empty name."""
+    def headers(self) -> tuple[dict[str, str], int]:
+        """The lines up to the next empty one, by lower-cased name, and how many bytes they take."""
         while b"\r\n\r\n" not in self.ready:
             if not self._more(4096):
                 raise EOFError("a record has no end of headers")
         head, self.ready = self.ready.split(b"\r\n\r\n", 1)
-        first, *lines = head.decode("utf-8", "replace").split("\r\n")
-        return {"": first} | {name: value for name, _, value in (line.partition(": ") for line in lines)}
+        lines = [line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:]]
+        return {name.strip().lower(): value.strip() for name, _, value in lines}, len(head) + 4
 
     def read(self, size: int) -> bytes:
         parts, got = [self.ready], len(self.ready)
@@ -166,7 +174,7 @@ class WarcReader(DataSourceReader):
         """Take equality tests on header columns; Spark applies the others."""
         for f in filters:
             name = f.attribute[0] if isinstance(f, EqualTo) and len(f.attribute) == 1 else None
-            if name in COLUMNS and name not in self.wanted:
+            if name in HEADER_COLUMNS and name not in self.wanted:
                 self.wanted[name] = f.value
             else:
                 yield f
@@ -176,29 +184,47 @@ class WarcReader(DataSourceReader):
 
         system, path = locate(self.folder)
         found = system.get_file_info(fs.FileSelector(path, recursive=True, allow_not_found=True))
-        prefix = self.folder.rstrip("/")
-        paths = sorted(prefix + f.path[len(path.rstrip("/")) :] for f in found if f.path.endswith(".warc.gz"))
-        return [Files(paths[i : i + FILES_A_PARTITION]) for i in range(0, len(paths), FILES_A_PARTITION)] or [Files([])]
+        root = path.rstrip("/")
+        listed = [f.path for f in found if f.type == fs.FileType.File and f"{root}/{WRITTEN}/part-" in f.path]
+        written = set()
+        for part in listed:
+            with system.open_input_stream(part) as stream:
+                written |= set(stream.read().decode().split())
+        marked = any(f.path == f"{root}/{WRITTEN}" for f in found)
+        groups, size = [[]], 0
+        for f in sorted(found, key=lambda f: f.path):
+            if not f.path.endswith(".warc.gz") or marked and f.base_name not in written:
+                continue
+            if groups[-1] and size + f.size > PARTITION_BYTES:
+                groups.append([])
+                size = 0
+            groups[-1].append(self.folder.rstrip("/") + f.path[len(root) :])
+            size += f.size
+        return [Files(group) for group in groups]
 
     def _row(self, member: Member) -> tuple | None:
-        head = member.headers()
+        head, _ = member.headers()
         known = {
-            "record_type": head.get("WARC-Type"), "url": head.get("WARC-Target-URI"),
-            "page_id": page_of(head.get("WARC-Record-ID")), "refers_to": page_of(head.get("WARC-Refers-To")),
+            "record_type": head.get("warc-type"), "record_id": head.get("warc-record-id"), "page_id": page_of(head.get("warc-record-id")),
+            "refers_to": page_of(head.get("warc-refers-to")), "url": head.get("warc-target-uri"),
         }
         if any(known[name] != value for name, value in self.wanted.items()):
             return None
-        size = int(member.headers()["Content-Length"])
-        digest = head["WARC-Payload-Digest"].removeprefix("sha1:")
-        payload = None
-        if self.with_payload and known["record_type"] == "response":
+        size, revisit = int(head.get("content-length", 0)), known["record_type"] == "revisit"
+        if size and head.get("content-type", "").lower().startswith("application/http"):
+            answer, taken = member.headers()
+            # A revisit has no payload of its own; its headers describe the one it refers to.
+            size = int(answer.get("content-length", 0)) if revisit else size - taken
+        digest, payload = head.get("warc-payload-digest"), None
+        digest = digest and digest.removeprefix("sha1:")
+        if self.with_payload and not revisit:
             payload = member.read(size)
-            if base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
-                raise ValueError(f"the payload of record {head['WARC-Record-ID']} is damaged")
-        return known["record_type"], known["page_id"], known["refers_to"], known["url"], digest, size, payload
+            if digest and len(digest) == 32 and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest.upper():
+                raise ValueError(f"the payload of record {known['record_id']} is damaged")
+        return *known.values(), digest, size, payload
 
     def read(self, partition: Files) -> Iterator[pa.RecordBatch]:
-        types = [pa.string(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary()]
+        types = [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary()]
         names = [column.split()[0] for column in SCHEMA.split(", ")]
 
         def batch(rows: list[tuple]) -> pa.RecordBatch:
@@ -252,7 +278,7 @@ def run_warc_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive every row of ``pages`` and tell what the archives hold of each."""
     folder = new_run_folder(spark, "warc")
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
-    write_warc(pages, folder).agg(F.sum("n_records")).collect()
+    write_warc(pages, folder)
     return read_warc(spark, folder).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
