@@ -25,7 +25,7 @@ from varcove.sources.tables import read_table
 
 WINDOW = 20
 CHUNK_WORDS = 2_000_000
-BUCKET_BYTES = 24_000_000
+BUCKET_BYTES = 12_000_000
 NO_ID = (1 << 63) - 1
 
 PACKED = "bucket int, ids binary, tags binary, counts binary, places binary, hashes binary"
@@ -73,7 +73,16 @@ def hash_windows(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -
             ordered = h[order]
             first = np.zeros(len(h), bool)
             first[order[np.concatenate([[True], ordered[1:] != ordered[:-1]])]] = True
-            docs = (pack(ids, "<i8"), tags.astype("<i4").tobytes(), counts.astype("<i4").tobytes())
+            doc = np.repeat(np.arange(len(ids), dtype=np.int32), counts)
+            start = concatenated_ranges(np.zeros(len(ids), np.int64), counts).astype("<i4")
+
+            def packed(own: np.ndarray) -> tuple[bytes, bytes, bytes, bytes]:
+                """Windows with only the texts that they stand in."""
+                heads = np.flatnonzero(np.diff(doc[own], prepend=-1))
+                texts = doc[own[heads]]
+                each = np.diff(np.append(heads, len(own))).astype("<i4")
+                return pack(ids[texts], "<i8"), tags[texts].astype("<i4").tobytes(), each.tobytes(), pack(start[own], "<i4")
+
             places = np.flatnonzero(first)
             bucket = ((h[places] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
             by = np.argsort(bucket, kind="stable")
@@ -82,10 +91,10 @@ def hash_windows(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -
             for b in range(buckets):
                 own = places[by[edges[b] : edges[b + 1]]]
                 if len(own):
-                    rows.append((b, *docs, pack(own, "<i4"), h[own].tobytes()))
+                    rows.append((b, *packed(own), h[own].tobytes()))
             again = np.flatnonzero(~first)
             if len(again):
-                rows.append((int(h[0] % np.uint64(buckets)), *docs, pack(again, "<i4"), None))
+                rows.append((int(h[0] % np.uint64(buckets)), *packed(again), None))
             columns = list(zip(*rows))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(columns[0], pa.int32())] + [pa.array(c, pa.binary()) for c in columns[1:]], names
@@ -108,10 +117,8 @@ def _found(ids: np.ndarray, tags: np.ndarray, doc: np.ndarray, start: np.ndarray
 def _places(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Ids and tags of a packed row's texts, and each window's text index and start."""
     counts = np.frombuffer(row["counts"], "<i4")
-    place = unpack(row["places"], "<i4")
-    ends = np.cumsum(counts, dtype=np.int64)
-    doc = np.searchsorted(ends, place, "right")
-    return unpack(row["ids"], "<i8"), np.frombuffer(row["tags"], "<i4"), doc, place - (ends - counts)[doc]
+    doc = np.repeat(np.arange(len(counts)), counts)
+    return unpack(row["ids"], "<i8"), np.frombuffer(row["tags"], "<i4"), doc, unpack(row["places"], "<i4")
 
 
 def _later_places(rows: list[dict]) -> pa.RecordBatch | None:
