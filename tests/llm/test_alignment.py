@@ -88,3 +88,14 @@ def test_common_ends_equal_set_intersection():
 def test_empty_table(spark, tokenizers):
     aligned = align_texts(spark.createDataFrame([], "doc_id long, text string"), *tokenizers)
     assert weigh_links(aligned, count_links(aligned)).count() == 0
+
+
+def test_encoder_that_forgets_gives_the_same_ids():
+    from varcove.llm.units import UnitEncoder
+
+    pick = random.Random(3)
+    texts = [" ".join(pick.choice("ab") * pick.randrange(1, 30) + str(pick.randrange(20)) for _ in range(50)) for _ in range(200)]
+    encoder = UnitEncoder(lambda units: [np.frombuffer(u.encode(), np.uint8).astype(np.int32) for u in units], most_units=100)
+    for at in range(0, 200, 10):
+        assert [bytes(ids) for ids in encoder(texts[at : at + 10]).to_pylist()] == [t.encode() for t in texts[at : at + 10]]
+    assert len(encoder.units) < 700

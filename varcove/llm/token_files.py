@@ -9,6 +9,7 @@ a reader that wants few documents finds their frames from the end.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import struct
 from collections.abc import Iterator
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from varcove.llm.files import create, new_file, open_input
 from varcove.llm.hashing import lists
-from varcove.llm.units import UnitEncoder
+from varcove.llm.units import UnitEncoder, kept_in_worker
 from varcove.sources.tables import read_table
 from varcove.workspace import materialize, new_run_folder
 
@@ -31,6 +32,8 @@ SEEK_MAGIC = 0x8F92EAB1
 HAS_CHECKSUMS = 0x80
 FOOTER = struct.Struct("<IBI")
 NO_ID = -(1 << 63)
+#: Units whose ids a worker remembers from one task to the next.
+KEPT_UNITS = 600_000
 SEEK_ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 
 
@@ -75,13 +78,18 @@ class TokenFile:
         self.file.seek(start)
         return self.file.read(size)
 
-    def tokens(self, place: int) -> bytes:
-        """The ids of one document, checked against the checksum."""
-        packed, size, checksum = (int(x) for x in self.entries[place])
-        data = self.decompressor.decompress(self._at(int(self.starts[place]), packed), max_output_size=size)
-        if len(data) != size or xxhash.xxh64_intdigest(data) & 0xFFFFFFFF != checksum:
-            raise ValueError(f"document {self.ids[place]} is damaged")
-        return data
+    def tokens(self, places: np.ndarray) -> Iterator[bytes]:
+        """The ids of each document, checked against its checksum; neighbours are read at once."""
+        for run in np.split(places, np.flatnonzero(np.diff(places) != 1) + 1):
+            first = int(self.starts[run[0]])
+            frames = self._at(first, int(self.starts[run[-1]]) + int(self.entries["packed"][run[-1]]) - first)
+            for place in run.tolist():
+                packed, size, checksum = (int(x) for x in self.entries[place])
+                at = int(self.starts[place]) - first
+                data = self.decompressor.decompress(frames[at : at + packed], max_output_size=size)
+                if len(data) != size or xxhash.xxh64_intdigest(data) & 0xFFFFFFFF != checksum:
+                    raise ValueError(f"document {self.ids[place]} is damaged")
+                yield data
 
 
 def write_token_files(
@@ -97,19 +105,22 @@ def write_token_files(
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
     end = np.array([end_id], "<u4").tobytes()
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def new_encoder() -> UnitEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from pyspark import TaskContext
         from tokenizers import Tokenizer
 
+        tokenizer = Tokenizer.from_str(shared.value)
+        tokenizer.encode_special_tokens = True
+        encode = lambda units: [np.array(c.ids, np.int32) for c in tokenizer.encode_batch_fast(units, add_special_tokens=False)]
+        return UnitEncoder(encode, KEPT_UNITS)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark import TaskContext
+
         encoder, writer, total = None, None, 0
         for batch in batches:
             if writer is None:
-                tokenizer = Tokenizer.from_str(shared.value)
-                tokenizer.encode_special_tokens = True
-                encoder = UnitEncoder(
-                    lambda units: [np.array(c.ids, np.int32) for c in tokenizer.encode_batch_fast(units, add_special_tokens=False)]
-                )
+                encoder = kept_in_worker(("token files", hashlib.sha256(shared.value.encode()).digest()), new_encoder)
                 path = new_file(folder, ".tokens.zst")
                 writer = TokenFileWriter(create(path))
             for at in range(0, batch.num_rows, 4000):
@@ -158,7 +169,7 @@ def read_token_files(files: DataFrame, doc_ids: list[int] | None = None) -> Data
                         own = places[at : at + 500]
                         yield pa.RecordBatch.from_arrays(
                             [pa.array([None if file.ids[i] == NO_ID else int(file.ids[i]) for i in own], pa.int64()),
-                             pa.array(starts[own]), pa.array([file.tokens(i) for i in own.tolist()], pa.binary())],
+                             pa.array(starts[own]), pa.array(file.tokens(own), pa.binary())],
                             ["doc_id", "start", "tokens"],
                         )
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Hashable
-from itertools import islice
+from itertools import compress, islice
 from typing import Any
 
 import numpy as np
@@ -51,6 +51,11 @@ class Units:
     def _new_after(self, before: int) -> list[str]:
         return list(islice(self.known, before, None))
 
+    def keep(self, kept: np.ndarray) -> None:
+        """Forget all units but those marked in ``kept``, which are numbered anew."""
+        self.known = {unit: i for i, unit in enumerate(compress(self.known, kept.tolist()))}
+        self.odd = self.odd[kept]
+
     def places(self, texts: list[str | None]) -> tuple[list[np.ndarray], list[str]]:
         """The numbers of each text's units, and the units that are new; none for a null or empty text."""
         known, before = self.known, len(self.known)
@@ -81,25 +86,33 @@ class Units:
 class UnitEncoder:
     """Encodes texts with ``encode``, which returns the ids of each string in a list.
 
-    The ids of about a million units are remembered between calls.
+    The ids of about ``most_units`` units are remembered between calls; when there are more,
+    the seldom used ones go.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[np.ndarray]]) -> None:
-        self.encode = encode
-        self._forget()
-
-    def _forget(self) -> None:
+    def __init__(self, encode: Callable[[list[str]], list[np.ndarray]], most_units: int = MOST_UNITS) -> None:
+        self.encode, self.most_units = encode, most_units
         self.units = Units()
-        self.flat, self.sizes = np.empty(0, np.int32), np.empty(0, np.int64)
+        self.flat, self.sizes, self.uses = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def _forget_seldom_used(self) -> None:
+        often = np.sort(self.uses)[-(self.most_units // 2)]
+        kept = self.uses > max(1, often)
+        starts = np.cumsum(self.sizes) - self.sizes
+        self.flat = self.flat[concatenated_ranges(starts[kept], self.sizes[kept])]
+        self.sizes, self.uses = self.sizes[kept], self.uses[kept] // 2
+        self.units.keep(kept)
 
     def __call__(self, texts: list[str | None]) -> pa.ListArray:
         """The ids of each text as an Arrow array of lists; none for a null or empty text."""
-        if len(self.units) > MOST_UNITS:
-            self._forget()
+        if len(self.units) > self.most_units:
+            self._forget_seldom_used()
         places, names = self.units.places(texts)
         coded = self.encode(names) if names else []
         self.sizes = np.append(self.sizes, np.array([len(c) for c in coded], np.int64))
         self.flat = np.concatenate([self.flat, *coded]).astype(np.int32, copy=False)
+        self.uses = np.append(self.uses, np.zeros(len(coded), np.int64))
+        self.uses += np.bincount(np.concatenate([*places, np.empty(0, np.int64)]), minlength=len(self.uses))
         starts = np.cumsum(self.sizes) - self.sizes
         ids, ends = [np.empty(0, np.int32)], [0]
         for at in range(0, len(places), 100):  # small steps keep the arrays in the processor's cache
