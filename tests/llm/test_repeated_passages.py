@@ -18,7 +18,7 @@ def sent_bytes(buckets: int) -> tuple[int, int]:
     batch = pa.RecordBatch.from_pydict({"id": pa.array(range(400)), "tag": pa.array([0] * 400, pa.int32()), "text": texts})
     out = list(hash_windows(iter([batch]), 20, buckets))
     rows = pa.Table.from_batches(out).sort_by("bucket").to_batches()
-    found = sum(len(starts) for b in find_repeats(iter(rows)) for starts in b.column("starts"))
+    found = sum(len(places.as_py()) // 4 for b in find_repeats(iter(rows), 3) for places in b.column("places"))
     return sum(b.nbytes for b in out), found
 
 

@@ -29,7 +29,13 @@ BUCKET_BYTES = 12_000_000
 NO_ID = (1 << 63) - 1
 
 PACKED = "bucket int, ids binary, tags binary, counts binary, places binary, hashes binary"
-FOUND = "id long, tag int, starts array<int>"
+FOUND = "part int, ids binary, tags binary, counts binary, places binary"
+
+
+def part_of_id(ids, parts: int, shift_right=np.right_shift, both=np.bitwise_and, either=np.bitwise_xor):
+    """A part for each id, equally full whatever pattern the ids have; on arrays, or with other functions on columns."""
+    mixed = both(either(ids, shift_right(ids, 31)), (1 << 31) - 1) * 1103515245
+    return shift_right(mixed, 16) % parts
 
 
 def pack(values: np.ndarray, kind: str) -> bytes:
@@ -101,16 +107,19 @@ def hash_windows(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -
             )
 
 
-def _found(ids: np.ndarray, tags: np.ndarray, doc: np.ndarray, start: np.ndarray) -> pa.RecordBatch:
-    """A row for each text in ``doc`` with the window starts that belong to it."""
-    order = np.argsort(doc, kind="stable")
-    doc, start = doc[order], start[order]
-    edges = np.flatnonzero(np.concatenate([[True], doc[1:] != doc[:-1]]))
-    values = pa.array(start.astype(np.int32))
-    offsets = pa.array(np.append(edges, len(doc)).astype(np.int32))
+def _found(ids: np.ndarray, tags: np.ndarray, doc: np.ndarray, start: np.ndarray, parts: int) -> pa.RecordBatch:
+    """The window starts ``start`` of the texts ``doc``, packed into a row for each part of the texts."""
+    part = part_of_id(ids, parts)[doc]
+    order = np.lexsort((doc, part))
+    part, doc, start = part[order], doc[order], start[order]
+    rows = []
+    for own in np.split(np.arange(len(part)), np.flatnonzero(np.diff(part)) + 1):
+        heads = np.flatnonzero(np.diff(doc[own], prepend=-1))
+        texts, each = doc[own[heads]], np.diff(np.append(heads, len(own)))
+        rows.append((int(part[own[0]]), pack(ids[texts], "<i8"), tags[texts].astype("<i4").tobytes(), each.astype("<i4").tobytes(), pack(start[own], "<i4")))
+    columns = list(zip(*rows))
     return pa.RecordBatch.from_arrays(
-        [pa.array(ids[doc[edges]]), pa.array(tags[doc[edges]]), pa.ListArray.from_arrays(offsets, values)],
-        ["id", "tag", "starts"],
+        [pa.array(columns[0], pa.int32())] + [pa.array(c, pa.binary()) for c in columns[1:]], [f.split()[0] for f in FOUND.split(", ")]
     )
 
 
@@ -121,7 +130,7 @@ def _places(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     return unpack(row["ids"], "<i8"), np.frombuffer(row["tags"], "<i4"), doc, unpack(row["places"], "<i4")
 
 
-def _later_places(rows: list[dict]) -> pa.RecordBatch | None:
+def _later_places(rows: list[dict], parts: int) -> pa.RecordBatch | None:
     """Of one bucket's windows, those whose hash also occurs at an earlier place."""
     ids, tags, docs, starts, hashes, base = [], [], [], [], [], 0
     for row in rows:
@@ -149,48 +158,61 @@ def _later_places(rows: list[dict]) -> pa.RecordBatch | None:
     head = np.concatenate([[True], hashes[shared][1:] != hashes[shared][:-1]])
     least = place[np.flatnonzero(head)[np.cumsum(head) - 1]]
     later = shared[place > least]
-    return _found(ids, tags, docs[later], starts[later]) if len(later) else None
+    return _found(ids, tags, docs[later], starts[later], parts) if len(later) else None
 
 
-def find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Window starts to remove, from packed rows sorted by bucket."""
+def find_repeats(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """Window starts to remove, packed by part of the texts, from packed rows sorted by bucket."""
     rows, bucket = [], None
     for batch in batches:
         for row in batch.to_pylist():
             if row["hashes"] is None:
                 ids, tags, doc, start = _places(row)
-                yield _found(ids, tags, doc, start)
+                yield _found(ids, tags, doc, start, parts)
                 continue
             if row["bucket"] != bucket and rows:
-                if (found := _later_places(rows)) is not None:
+                if (found := _later_places(rows, parts)) is not None:
                     yield found
                 rows = []
             bucket = row["bucket"]
             rows.append(row)
-    if rows and (found := _later_places(rows)) is not None:
+    if rows and (found := _later_places(rows, parts)) is not None:
         yield found
 
 
+def _by_text(rows: list[dict]) -> dict[tuple[int, int], np.ndarray]:
+    """The window starts of each text, by id and tag."""
+    found: dict[tuple[int, int], list[np.ndarray]] = {}
+    for row in rows:
+        counts = np.frombuffer(row["counts"], "<i4")
+        texts = zip(unpack(row["ids"], "<i8").tolist(), np.frombuffer(row["tags"], "<i4").tolist())
+        for key, starts in zip(texts, np.split(unpack(row["places"], "<i4"), np.cumsum(counts)[:-1])):
+            found.setdefault(key, []).append(starts)
+    return {key: np.unique(np.concatenate(starts)) for key, starts in found.items()}
+
+
 def cut_repeats(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Texts without their repeated windows, from rows where a text follows its windows."""
-    key, windows = None, []
+    """Texts without their repeated windows, from rows where the texts of a part follow its windows."""
+    part, packed, found = None, [], None
     for batch in batches:
         texts = batch.column("is_text")
+        is_text, parts_of = texts.to_pylist(), batch.column("part").to_pylist()
+        windows_of = batch.select(["ids", "tags", "counts", "places"])
         out = []
-        for id_, tag, is_text, text, starts in zip(
-            *(batch.column(c).to_pylist() for c in ("id", "tag", "is_text", "text")), batch.column("starts")
-        ):
-            if (id_, tag) != key:
-                key, windows = (id_, tag), []
-            if not is_text:
-                windows.append(starts.values.to_numpy())
+        for at, (id_, tag, text) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("id", "tag", "text")))):
+            if parts_of[at] != part:
+                part, packed, found = parts_of[at], [], None
+            if not is_text[at]:
+                packed += windows_of.slice(at, 1).to_pylist()
                 continue
+            if found is None:
+                found, packed = _by_text(packed), []
+            begins = found.get((id_, tag))
             parts = (text or "").encode().split()
-            if not windows:
+            if begins is None:
                 out.append((len(parts), 0, [], text))
                 continue
             steps = np.zeros(len(parts) + 1, np.int32)
-            begins = np.unique(np.concatenate(windows))
             steps[begins] += 1
             steps[begins + window] -= 1
             covered = np.cumsum(steps) > 0
@@ -232,12 +254,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     packed = docs.select(id_, tag, text.alias("text")).mapInArrow(
         lambda b: hash_windows(b, window, buckets), PACKED
     )
-    found = packed.repartition(parts, "bucket").sortWithinPartitions("bucket").mapInArrow(find_repeats, FOUND)
+    found = packed.repartition(parts, "bucket").sortWithinPartitions("bucket").mapInArrow(
+        lambda b: find_repeats(b, parts), FOUND
+    )
     rest = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
-    texts = docs.select(id_, tag, F.lit(True).alias("is_text"), text.alias("text"), F.struct(*rest).alias("row"))
+    part = part_of_id(id_, parts, F.shiftright, lambda a, b: a.bitwiseAND(F.lit(b)), lambda a, b: a.bitwiseXOR(b)).cast("int")
+    texts = docs.select(part.alias("part"), id_, tag, F.lit(True).alias("is_text"), text.alias("text"), F.struct(*rest).alias("row"))
     row_type = texts.schema["row"].dataType.simpleString()
     both = texts.unionByName(found.withColumn("is_text", F.lit(False)), allowMissingColumns=True)
-    cut = both.repartition(parts, "id").sortWithinPartitions("id", "tag", "is_text").mapInArrow(
+    cut = both.repartitionById(parts, F.col("part")).sortWithinPartitions("part", "is_text").mapInArrow(
         lambda b: cut_repeats(b, window),
         f"row {row_type}, n_words long, n_removed long, removed array<struct<start:int,end:int>>, kept_text string",
     )
