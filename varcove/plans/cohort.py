@@ -69,6 +69,7 @@ class CohortTable:
         self.ledger = f"{name}__loads"
         self.quarantine = f"{name}__problems"
         self.files = f"{name}__files"
+        self.reports = f"{name}__reports"
 
     # -- life cycle -------------------------------------------------------
     def exists(self) -> bool:
@@ -122,7 +123,7 @@ class CohortTable:
     def drop(self) -> None:
         """Drop the table and its data files; an absent table is not an error."""
         self.spark.sql(f"DROP TABLE IF EXISTS {_qualified(self.name)} PURGE")
-        for beside in (self.ledger, self.quarantine, self.files):
+        for beside in (self.ledger, self.quarantine, self.files, self.reports):
             self.spark.sql(f"DROP TABLE IF EXISTS {_qualified(beside)} PURGE")
 
     # -- writes -----------------------------------------------------------
@@ -169,13 +170,22 @@ class CohortTable:
         if parts:
             self.spark.sql(f"ALTER TABLE {_qualified(self.name)} DROP IF EXISTS {parts}")
 
-    def set_aside(self, problems: DataFrame, load_id: str) -> None:
-        """Keep a load's problem records in the quarantine table, replacing those of a rerun."""
-        rows = problems.withColumn("load_id", F.lit(load_id))
-        if not self.spark.catalog.tableExists(self.quarantine):
-            rows.limit(0).write.format("parquet").partitionBy("load_id").saveAsTable(self.quarantine)
+    def _keep_beside(self, table: str, rows: DataFrame, load_id: str) -> DataFrame:
+        """Store what a load tells in a table beside the cohort, replacing that of a rerun; returns it."""
+        rows = rows.withColumn("load_id", F.lit(load_id))
+        if not self.spark.catalog.tableExists(table):
+            rows.limit(0).write.format("parquet").partitionBy("load_id").saveAsTable(table)
         with dynamic_partition_overwrite(rows.sparkSession):
-            rows.write.insertInto(self.quarantine, overwrite=True)
+            rows.write.insertInto(table, overwrite=True)
+        return self._fresh(table).where(F.col("load_id") == load_id).drop("load_id")
+
+    def set_aside(self, problems: DataFrame, load_id: str) -> None:
+        """Keep a load's problem records in the quarantine table."""
+        self._keep_beside(self.quarantine, problems, load_id)
+
+    def keep_report(self, counts: DataFrame, load_id: str) -> DataFrame:
+        """Keep a load's rows per sample in the table of reports; returns the stored report."""
+        return self._keep_beside(self.reports, counts, load_id)
 
     def _ensure_files(self) -> None:
         self.spark.sql(

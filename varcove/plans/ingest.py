@@ -46,13 +46,13 @@ def ingest_vcf(lines: DataFrame, cohort: CohortTable, load_id: str | None = None
     are flattened. Malformed records are loaded all the same, and listed with their
     problems in the table ``<cohort>__problems`` under the load's id. With a
     ``load_id``, rerunning a stopped load finishes it without inserting a row twice.
-    Returns the batch's wide rows per sample.
+    The batch's wide rows per sample are stored in ``<cohort>__reports`` and returned.
     """
     check_one_file_per_sample(lines)
     load_id = load_id or uuid.uuid4().hex
     cohort.set_aside(validate_records(lines), load_id)
     cohort.load_new_samples(samples_with_records(lines), lambda new: rows_of_new_samples(lines, new), load_id)
-    return ingest_batch_counts(lines)
+    return cohort.keep_report(ingest_batch_counts(lines), load_id)
 
 
 def check_batch_parses(lines: DataFrame) -> None:

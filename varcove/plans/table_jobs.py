@@ -14,7 +14,8 @@ from varcove.functions.text import plain_long
 from varcove.operators import compare, sites
 from varcove.operators.conform import conform_to_cohort
 from varcove.operators.flatten import pivot_attributes, vcf_to_wide
-from varcove.operators.merge import anti_join_new_samples
+from varcove.operators.merge import anti_join_new_samples, rows_of_samples
+from varcove.operators.reports import count_by_sample
 from varcove.plans import exports, ingest, staged as staged_plan
 from varcove.plans.cohort import CohortTable
 from varcove.workspace import materialize, new_database
@@ -107,7 +108,8 @@ def run_staged_vs_cohort_diff(spark: SparkSession, tables_dir: str) -> DataFrame
 def run_long_to_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
     table, _, _ = _cohort_loaded(spark, tables_dir, "long")
     long = read_table(spark, tables_dir, "variant_attributes")
-    table.merge_new_samples(conform_to_cohort(pivot_attributes(long, COHORT_KEYS)))
+    loaded = table.merge_new_samples(conform_to_cohort(pivot_attributes(long, COHORT_KEYS)), load_id="long")
+    table.keep_report(count_by_sample(rows_of_samples(table.read(), loaded)), "long")
     return table.read()
 
 
