@@ -195,8 +195,9 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     those that either has. ``component_id`` is the smallest id reachable over links;
     ``kept`` marks the text with that id. A-Z count as a-z.
 
-    A text without words is linked with nothing. Rows that share an id are one vertex.
-    A null id has a null component and is kept. An empty table gives an empty result.
+    A text without words is linked with nothing. Ids should be unique: rows that share one
+    get the same component only if their texts are alike. A null id has a null component
+    and is kept. An empty table gives an empty result.
     ``miss`` is the chance at which a batch of signature hashes drops a pair.
     """
     spark = docs.sparkSession
