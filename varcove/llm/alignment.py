@@ -26,8 +26,8 @@ from varcove.llm.units import Units, kept_in_worker
 from varcove.sources.tables import read_table
 from varcove.workspace import materialize
 
-MOST_UNITS = 400_000
-TEXTS_AT_ONCE = 2_000
+MOST_UNITS = 250_000
+TEXTS_AT_ONCE = 1_000
 RUN = 500
 
 
