@@ -97,6 +97,7 @@ def test_stopped_load_resumes_under_its_load_id(spark, scratch):
 
 def test_command_line(spark, scratch, capsys):
     from varcove.cli import main
+    from varcove.plans.sample_vcfs import read_sample_vcfs
 
     database, _ = new_database(spark, "cli")
     name = f"{database}.cohort"
@@ -106,6 +107,8 @@ def test_command_line(spark, scratch, capsys):
     staged = str(scratch / "staged")
     batch_rows(read_vcf_files(spark, paths[1])).where("chrom = 'chr2'").write.parquet(staged)
     main(["reload", "--table", name, "--sample", "S2", "--staged", staged], spark)
+    main(["export", "--table", name, "--sample", "S1", str(scratch / "vcfs")], spark)
+    assert {r["sample_id"] for r in read_sample_vcfs(spark, str(scratch / "vcfs")).collect()} == {"S1"}
     main(["delete", "--table", name, "--sample", "S1"], spark)
     main(["counts", "--table", name], spark)
     assert counts(CohortTable(spark, name)) == {"S2": 1}

@@ -9,6 +9,7 @@ Commands:
   yet, and print the batch's rows per sample;
 * ``delete``: remove one sample;
 * ``reload``: replace one sample by its rows in an exported (staged) folder;
+* ``export``: write each sample as a VCF file of its own;
 * ``counts``: print rows per sample and the total.
 
 The cohort's database must exist (created with its own location).
@@ -25,6 +26,7 @@ from varcove.operators.reports import count_by_sample, count_rows
 from varcove.plans.cohort import CohortTable
 from varcove.plans.exports import read_per_sample_parquet
 from varcove.plans.ingest import ingest_vcf
+from varcove.plans.sample_vcfs import write_sample_vcfs
 from varcove.plans.staged import reload_sample
 from varcove.schema import COHORT_COLUMNS
 
@@ -43,6 +45,10 @@ def _parser() -> argparse.ArgumentParser:
     reload.add_argument("--table", required=True)
     reload.add_argument("--sample", required=True)
     reload.add_argument("--staged", required=True, help="root folder of a per-sample Parquet export")
+    export = commands.add_parser("export", help="write each sample as a VCF file")
+    export.add_argument("--table", required=True)
+    export.add_argument("--sample", action="append", help="only this sample; may be given more than once")
+    export.add_argument("folder")
     counts = commands.add_parser("counts", help="rows per sample and in total")
     counts.add_argument("--table", required=True)
     return parser
@@ -63,6 +69,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         staged = read_per_sample_parquet(spark, args.staged, COHORT_COLUMNS)
         report = reload_sample(spark, staged, table, args.sample)
         report.orderBy("step", "sample_id").show(truncate=False)
+    elif args.command == "export":
+        rows = table.read()
+        write_sample_vcfs(rows.where(rows["sample_id"].isin(args.sample)) if args.sample else rows, args.folder)
     elif args.command == "counts":
         count_by_sample(table.read()).orderBy("sample_id").show(truncate=False)
         count_rows(table.read()).show()

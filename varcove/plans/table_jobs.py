@@ -16,7 +16,7 @@ from varcove.operators.conform import conform_to_cohort
 from varcove.operators.flatten import pivot_attributes, vcf_to_wide
 from varcove.operators.merge import anti_join_new_samples, rows_of_samples
 from varcove.operators.reports import count_by_sample
-from varcove.plans import exports, ingest, staged as staged_plan
+from varcove.plans import exports, ingest, sample_vcfs, staged as staged_plan
 from varcove.plans.cohort import CohortTable
 from varcove.workspace import materialize, new_database
 from varcove.schema import COHORT_COLUMNS, COHORT_KEYS
@@ -181,6 +181,13 @@ def run_sorted_sample_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exports.sorted_sample_export(spark, rows, f"{folder}/sorted")
 
 
+def run_export_sample_vcfs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sample of the cohort as a VCF file of its own; the records read back."""
+    _, folder = new_database(spark, "vcfs")
+    sample_vcfs.write_sample_vcfs(read_table(spark, tables_dir, "cohort_variants"), f"{folder}/vcfs")
+    return sample_vcfs.read_sample_vcfs(spark, f"{folder}/vcfs")
+
+
 def run_restage_exported_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two exports in turn, each staged again from its folders; all staged rows afterwards."""
     database, folder = new_database(spark, "restage")
