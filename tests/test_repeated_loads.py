@@ -32,6 +32,18 @@ def test_staging_again_replaces_only_that_sample(spark):
     assert rows == {("A", None, "7"), ("A", None, "8"), ("B", "2", None)}
 
 
+def test_staging_again_asks_only_the_batch_that_holds_a_sample(spark, monkeypatch):
+    database, _ = new_database(spark, "batches")
+    rows = lambda *ids: spark.createDataFrame([(i, "1") for i in ids], "sample_id string, dp string")
+    for ids in (["A"], ["B"], ["C", "D", "E"]):
+        staged.stage_samples(spark, rows(*ids), database)
+    sent, send = [], type(spark).sql
+    monkeypatch.setattr(type(spark), "sql", lambda self, text, *a, **k: sent.append(text) or send(self, text, *a, **k))
+    staged.stage_samples(spark, rows("C", "D"), database)
+    assert sum(text.startswith("ALTER TABLE") for text in sent) == 1
+    assert sorted(r.sample_id for r in staged.all_staged_rows(spark, database).collect()) == list("ABCDE")
+
+
 def test_exports_staged_again(spark, odd_dir):
     rows = table_jobs.run_restage_exported_samples(spark, odd_dir)
     newer, older = (read_table(spark, odd_dir, t) for t in ("staging_wide", "cohort_variants"))

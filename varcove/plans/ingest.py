@@ -7,14 +7,16 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varcove.functions.records import cohort_sample_id, is_record
-from varcove.operators.checks import validate_records
+from varcove.functions.records import cohort_sample_id
+from varcove.functions.text import trimmed_or_null
+from varcove.operators.checks import record_problems, validate_records
 from varcove.operators.conform import conform_to_cohort
 from varcove.operators.flatten import vcf_to_wide
 from varcove.operators.reports import count_by_sample
 from varcove.plans.cohort import CohortTable
-from varcove.schema import COHORT_KEYS
-from varcove.sources.vcf import BatchError, check_one_file_per_sample
+from varcove.schema import COHORT_KEYS, IDENTITY_COLUMNS, SITE_COLUMNS
+from varcove.sources.vcf import BatchError, check_one_file_per_sample, split_vcf_records
+from varcove.workspace import materialize
 
 
 def batch_rows(lines: DataFrame, keys: list[str] = COHORT_KEYS) -> DataFrame:
@@ -27,9 +29,21 @@ def ingest_batch_counts(lines: DataFrame) -> DataFrame:
     return count_by_sample(vcf_to_wide(lines, COHORT_KEYS))
 
 
-def samples_with_records(lines: DataFrame) -> DataFrame:
-    """Sample ids, as the cohort stores them, of the files that hold records."""
-    return lines.where(is_record(F.col("line"))).select(cohort_sample_id(F.col("file_name")).alias("sample_id")).distinct()
+def batch_summary(lines: DataFrame) -> DataFrame:
+    """``sample_id, found, n``: what one reading of a batch tells about its records.
+
+    Where ``found`` is null, ``n`` counts the sample's wide rows, that is its different
+    sites. Elsewhere ``found`` is a malformed record with its place and ``problems``.
+    """
+    checked = record_problems(split_vcf_records(lines, keep_line=True))
+    # ``problems`` is named once, as every use would parse the record again.
+    malformed = F.transform(
+        F.filter(F.array("problems"), lambda p: F.size(p) > 0),
+        lambda p: F.struct("file_name", "line_no", p.alias("problems")),
+    )
+    rows = checked.select(*IDENTITY_COLUMNS, F.explode(F.concat(F.array(F.lit(None)), malformed)).alias("found"))
+    sites = [F.when(F.col("found").isNull(), F.col(c)).alias(c) for c in SITE_COLUMNS]
+    return rows.select("sample_id", *sites, "found").distinct().groupBy("sample_id", "found").agg(F.count("*").alias("n"))
 
 
 def rows_of_new_samples(lines: DataFrame, ids: DataFrame) -> DataFrame:
@@ -42,17 +56,21 @@ def ingest_vcf(lines: DataFrame, cohort: CohortTable, load_id: str | None = None
     """Add every sample of the batch that the cohort does not hold yet.
 
     Fails before writing anything if two files give one sample id. Creates the
-    cohort if absent. New samples are chosen by file name first, and only their files
-    are flattened. Malformed records are loaded all the same, and listed with their
+    cohort if absent. The batch is read once for its checks, counts and sample ids; then
+    only the files of new samples are flattened. Malformed records are loaded all the same, and listed with their
     problems in the table ``<cohort>__problems`` under the load's id. With a
     ``load_id``, rerunning a stopped load finishes it without inserting a row twice.
     The batch's wide rows per sample are stored in ``<cohort>__reports`` and returned.
     """
     check_one_file_per_sample(lines)
     load_id = load_id or uuid.uuid4().hex
-    cohort.set_aside(validate_records(lines), load_id)
-    cohort.load_new_samples(samples_with_records(lines), lambda new: rows_of_new_samples(lines, new), load_id)
-    return cohort.keep_report(ingest_batch_counts(lines), load_id)
+    summary = materialize(batch_summary(lines), "batch-summary")
+    malformed = summary.where("found IS NOT NULL")
+    cohort.set_aside(malformed.select("found.file_name", "found.line_no", "sample_id", "found.problems"), load_id)
+    counts = summary.where("found IS NULL").select("sample_id", F.col("n").alias("cnt"))
+    ids = counts.select(trimmed_or_null(F.col("sample_id")).alias("sample_id")).distinct()
+    cohort.load_new_samples(ids, lambda new: rows_of_new_samples(lines, new), load_id)
+    return cohort.keep_report(counts, load_id)
 
 
 def check_batch_parses(lines: DataFrame) -> None:
