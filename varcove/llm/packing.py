@@ -1,8 +1,8 @@
 """Packing of texts into training sequences of several permitted lengths.
 
 Each text is laid into the open sequence that it fills best. Where none has room, a
-new one opens at the permitted length that costs least for the tokens it can expect
-to hold. At the end every sequence shrinks to the shortest permitted length that
+new one opens at the permitted length that costs least for each token, judged by the
+pieces still to be packed. At the end every sequence shrinks to the shortest permitted length that
 holds its contents.
 
 Texts are dealt to shards of bounded size, which are packed independently; at most
@@ -12,6 +12,7 @@ one poorly filled sequence per shard and length is the price.
 from __future__ import annotations
 
 import os
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -38,18 +39,43 @@ def sequence_cost(length: int) -> float:
     return length * (1 + length / 16384) + 16
 
 
-def pack_pieces(sizes: Sequence[int], lengths: Sequence[int] = LENGTHS) -> tuple[list[int], list[int], list[int]]:
-    """For each size its sequence and position there, and the length of every sequence.
+def cheapest_length(size: int, lengths: Sequence[int], waiting: dict[int, int], present: int) -> int:
+    """The permitted length at which a sequence that opens with ``size`` costs least for each token.
+
+    How full a length would get is tried on the pieces still to come, the largest that
+    fit first: ``waiting`` has their number by size, and ``present`` a set bit for every
+    such size. Among equal costs the shorter length wins.
+    """
+
+    def cost(length: int) -> float:
+        room = below = length - size
+        while (largest := (present & ((2 << below) - 1)).bit_length() - 1) > 0:
+            taken = min(waiting[largest], room // largest)
+            room -= taken * largest
+            below = min(room, largest - 1)
+        return sequence_cost(length) / (length - room)
+
+    return min((n for n in lengths if n >= size), key=cost)
+
+
+def pack_pieces(
+    sizes: Sequence[int], lengths: Sequence[int] = LENGTHS
+) -> tuple[list[int], list[int], list[int], list[int]]:
+    """For each size its sequence and position there; for every sequence the length at which it opened and its final one.
 
     ``sizes`` lie between 1 and the largest of ``lengths`` and fill best when they
     come in falling order.
     """
     lengths = sorted(lengths)
+    waiting = Counter(sizes)
+    present = sum(1 << size for size in waiting)
     room: list[list[int]] = [[] for _ in range(lengths[-1] + 1)]
     with_room = 0  # bit r is set while a sequence has r tokens of room
     sequence, position, used, opened = [], [], [], []
-    left = sum(sizes)
     for size in sizes:
+        waiting[size] -= 1
+        if not waiting[size]:
+            present ^= 1 << size
         fits = with_room >> size
         if fits:
             free = size + (fits & -fits).bit_length() - 1
@@ -58,19 +84,16 @@ def pack_pieces(sizes: Sequence[int], lengths: Sequence[int] = LENGTHS) -> tuple
                 with_room ^= 1 << free
         else:
             at = len(used)
-            free = min(
-                (n for n in lengths if n >= size), key=lambda n: sequence_cost(n) / min(n, left)
-            )
+            free = cheapest_length(size, lengths, waiting, present)
             used.append(0)
             opened.append(free)
         sequence.append(at)
         position.append(used[at])
         used[at] += size
-        left -= size
         if free > size:
             room[free - size].append(at)
             with_room |= 1 << (free - size)
-    return sequence, position, [next(n for n in lengths if n >= u) for u in used]
+    return sequence, position, opened, [next(n for n in lengths if n >= u) for u in used]
 
 
 def _pack_shards(batches: Iterator[pa.RecordBatch], lengths: Sequence[int]) -> Iterator[pa.RecordBatch]:
@@ -81,7 +104,7 @@ def _pack_shards(batches: Iterator[pa.RecordBatch], lengths: Sequence[int]) -> I
         rows = pa.Table.from_batches(held)
         sizes = rows["n_tokens"].to_pylist()
         filled = [s for s in sizes if s]
-        sequence, position, final = pack_pieces(filled, lengths)
+        sequence, position, _, final = pack_pieces(filled, lengths)
         shard = held[0].column("shard")[0].as_py()
         empty = [None] * (len(sizes) - len(filled))
         packed = rows.drop_columns("shard")
