@@ -29,9 +29,21 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one text of each group of near copies."""
-    groups = group_near_copies(docs.select("doc_id", "text"))
-    return docs.join(groups.where("NOT kept").select("doc_id").distinct(), "doc_id", "left_anti")
+    """Keep one text of each group of near copies, and one row of each exact repeat.
+
+    Different texts that share an id, or have none, are told apart: such rows are
+    compared under a key made from id and text, above all usual ids.
+    """
+    shared = docs.groupBy(F.col("doc_id").alias("id")).count().where("count > 1 OR id IS NULL").select("id")
+    shared = materialize(shared, "shared-ids")
+    same = F.col("doc_id").eqNullSafe(F.col("id"))
+    several = docs.join(shared, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    made = F.lit(2**62) + F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**62))
+    keyed = docs.join(shared, same, "left_anti").withColumn("copy_key", F.col("doc_id").cast("long")).unionByName(
+        several.withColumn("copy_key", made)
+    )
+    groups = group_near_copies(keyed.select("copy_key", "text"), "copy_key")
+    return keyed.join(groups.where("NOT kept").select("copy_key"), "copy_key", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
