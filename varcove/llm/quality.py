@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from varcove.llm.words import WHITE_SPACE, let, without, word_hashes
@@ -26,6 +26,8 @@ SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
+#: A group needs so many texts for each statistic to have a fit of its own.
+TEXTS_PER_STATISTIC = 5
 
 #: Transformed statistics and the spread below which differences say nothing.
 FEATURE_FLOORS = {"log_word_chars": 0.06, "odd_char_rate": 0.05, "dup_line_rate": 0.15, "repeat_rate": 0.12}
@@ -158,38 +160,61 @@ def squared_distance(names: list[str]) -> Column:
     return F.expr(f"({' + '.join(f'power({row}, 2)' for row in rows)}) * n_words / (n_words + 50)")
 
 
-def fit_groups(rows: DataFrame, groups: list[str], names: list[str], share: float, steps: int) -> DataFrame:
-    """Minimum-covariance-determinant fits of ``names``, one row for each of ``groups``.
+def fit_places(rows: DataFrame, groups: list[str], least: int) -> tuple[DataFrame, DataFrame]:
+    """By which fit each group is judged (``fit``), and which fits its texts feed (``feed``).
 
-    The first fit takes medians and quartile ranges. Each of the ``steps`` then
-    refits mean and covariance to the ``share`` of the group nearest to the last fit.
+    A group of fewer than ``least`` texts is judged by all texts that share its first
+    group columns, with as many of these columns as give enough texts. A fit is named by
+    the array of the values that its texts share.
+    """
+    shared = [F.array(*groups[:k]).cast("array<string>") for k in range(len(groups) + 1)]
+    sizes = rows.groupBy(*groups).agg(F.count("*").alias("n"))
+    enough = [F.when(F.sum("n").over(Window.partitionBy(*groups[:k])) >= least, shared[k]) for k in range(len(groups), 0, -1)]
+    places = materialize(sizes.select(*groups, F.coalesce(*enough, shared[0]).alias("fit")), "fit-places")
+    feeds = places.select(*groups, F.explode(F.array(*shared)).alias("feed"))
+    used = places.select(F.col("fit").alias("feed")).distinct()
+    return places, materialize(feeds.join(used, "feed", "left_semi"), "fit-feeds")
+
+
+def fit_groups(rows: DataFrame, names: list[str], share: float, steps: int) -> DataFrame:
+    """Minimum-covariance-determinant fits of ``names``, one row for each value of ``fit``.
+
+    There are two starts: medians with quartile ranges, and the mean and covariance of
+    all texts. Each of the ``steps`` refits mean and covariance to the ``share`` of
+    the texts nearest to the last fit. The fit with the smaller determinant stays.
     """
     p = len(names)
+    keys = ["fit", "start"]
     floors = [FEATURE_FLOORS[n] ** 2 for n in names]
     pairs = [(i, j) for i in range(p) for j in range(i + 1)]
     floor = lambda i, j: f"{floors[i] if i == j else 0.0}D"
-    quartiles = [F.expr(f"percentile_approx({n}, array(0.25, 0.5, 0.75), 1000) AS q_{i}") for i, n in enumerate(names)]
-    first = rows.groupBy(*groups).agg(*quartiles).selectExpr(
-        *groups,
-        *[f"q_{i}[1] AS m_{i}" for i in range(p)],
-        *[f"power((q_{i}[2] - q_{i}[0]) / 1.349, 2) * {int(i == j)} + {floor(i, j)} AS c_{i}_{j}" for i, j in pairs],
-    )
-    fits = materialize(whitened(first, p), "fits")
-    factor = consistency_factor(share, p)
-    for _ in range(steps):
-        near = rows.join(fits, groups).select(*groups, *names, squared_distance(names).alias("d2"))
-        cut = near.groupBy(*groups).agg(F.percentile_approx("d2", share, 1000).alias("cut"))
-        nearest = near.join(cut, groups).where("d2 <= cut").groupBy(*groups).agg(
+
+    def moments(texts: DataFrame, factor: float) -> DataFrame:
+        sums = texts.groupBy(*keys).agg(
             *[F.expr(f"avg({n}) AS m_{i}") for i, n in enumerate(names)],
             *[F.expr(f"avg({names[i]} * {names[j]}) AS s_{i}_{j}") for i, j in pairs],
         )
-        moments = nearest.selectExpr(
-            *groups,
+        return sums.selectExpr(
+            *keys,
             *[f"m_{i}" for i in range(p)],
             *[f"(s_{i}_{j} - m_{i} * m_{j}) * {factor}D + {floor(i, j)} AS c_{i}_{j}" for i, j in pairs],
         )
-        fits = materialize(whitened(moments, p), "fits")
-    return fits
+
+    quartiles = [F.expr(f"percentile_approx({n}, array(0.25, 0.5, 0.75), 1000) AS q_{i}") for i, n in enumerate(names)]
+    middle = rows.groupBy("fit").agg(*quartiles).selectExpr(
+        "fit", "0 AS start",
+        *[f"q_{i}[1] AS m_{i}" for i in range(p)],
+        *[f"power((q_{i}[2] - q_{i}[0]) / 1.349, 2) * {int(i == j)} + {floor(i, j)} AS c_{i}_{j}" for i, j in pairs],
+    )
+    fits = materialize(whitened(middle.unionByName(moments(rows.withColumn("start", F.lit(1)), 1.0)), p), "fits")
+    factor = consistency_factor(share, p)
+    for _ in range(steps):
+        near = rows.join(fits, "fit").select(*keys, *names, squared_distance(names).alias("d2"))
+        # Written, so that its size is known and the texts of a large group are not sent to one task.
+        cut = materialize(near.groupBy(*keys).agg(F.percentile_approx("d2", share, 1000).alias("cut")), "cuts")
+        fits = materialize(whitened(moments(near.join(cut, keys).where("d2 <= cut"), factor), p), "fits")
+    tightness = F.expr(" * ".join(f"w_{i}_{i}" for i in range(p)))
+    return fits.groupBy("fit").agg(F.max_by(F.struct(*fits.columns[2:]), F.struct(tightness, -F.col("start"))).alias("best")).select("fit", "best.*")
 
 
 def judge_quality(
@@ -207,7 +232,8 @@ def judge_quality(
     whose squared Mahalanobis distance is too large are not kept. The limit is the
     quantile ``ordinary`` of the chi-square distribution with one degree of freedom for
     each statistic: 18.5 for 0.999 and four. Only texts
-    that pass the base rules shape the estimates.
+    that pass the base rules shape the estimates. A group with fewer than
+    five of them for each statistic is judged by the texts of its language, or by all.
 
     A null text has no words and fails. Null group values form a group of their own
     with empty ones. Repeated rows are judged alike. Columns of ``docs`` that have a
@@ -223,8 +249,11 @@ def judge_quality(
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     stats = materialize(stats.select("*", failed.alias("base_failed"), *[F.expr(v).alias(k) for k, v in FEATURES.items()]), "text-statistics")
     names = list(FEATURE_FLOORS)
-    fits = fit_groups(stats.where(~F.col("base_failed")), groups, names, share, steps)
-    judged = stats.join(fits, groups, "left").withColumn("distance", squared_distance(names))
+    passed = stats.where(~F.col("base_failed"))
+    places, feeds = fit_places(passed, groups, TEXTS_PER_STATISTIC * len(names))
+    fits = fit_groups(passed.join(feeds, groups).select(F.col("feed").alias("fit"), "n_words", *names), names, share, steps)
+    judges = materialize(places.join(fits, "fit").drop("fit"), "judges")
+    judged = stats.join(judges, groups, "left").withColumn("distance", squared_distance(names))
     cutoff = chi_square_quantile(ordinary, len(names))
     judged = judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= cutoff, F.lit(True)))
     results = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "distance", "base_failed", "kept"]
