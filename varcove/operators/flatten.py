@@ -99,7 +99,9 @@ def vcf_to_wide(lines: DataFrame, keys: list[str] | None = None) -> DataFrame:
     the keys present in the data become the columns, sorted.
     """
     keys = list(keys) if keys is not None else collect_keys(lines)
-    per_record = _record_values(split_vcf_records(lines), keys)
+    # Records are dealt to tasks before they are grouped: sorted and sent half grouped, each value
+    # would carry its record's place along.
+    per_record = _record_values(split_vcf_records(lines), keys).repartition(*IDENTITY_COLUMNS)
     return per_record.groupBy(*IDENTITY_COLUMNS).agg(*_first_by_order(keys, "_ord"))
 
 
