@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from varcove.operators import structure
+from varcove.operators.models import duplicate_site_calls
 
 LINES = "file_name string, line_no long, line string"
 
@@ -30,3 +31,11 @@ def test_directions_are_summed_where_the_sites_lie(spark):
         carriers.setdefault(pos, []).append(float(sample[1:]))
     assert sorted(r["y0"] for r in sums.collect()) == sorted(sum(c) for c in carriers.values() for _ in c)
     entries.unpersist()
+
+
+def test_calls_at_repeated_sites_are_read_once(spark, scratch):
+    rows = [record("a", 1, 5, "0/1:40"), record("a", 2, 5, "0/1:30"), record("a", 3, 5, "1/1:10"), record("a", 4, 6, "0/1:50")]
+    spark.createDataFrame(rows, LINES).write.parquet(f"{scratch}/lines")
+    calls = duplicate_site_calls(spark.read.parquet(f"{scratch}/lines"))
+    assert plan(calls).count("FileScan parquet") == 1
+    assert sorted((r["gq"], r["n_calls"], r["agrees"]) for r in calls.collect()) == [(10.0, 3, 0.0), (30.0, 3, 1.0), (40.0, 3, 1.0)]

@@ -15,12 +15,13 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from varcove.functions.attributes import record_values
 from varcove.functions.text import plain_number
 from varcove.sources.vcf import split_vcf_records
+from varcove.workspace import materialize
 
 # Numeric quality metrics used as features by the filter classifier.
 FILTER_FEATURES = [
@@ -95,17 +96,15 @@ def duplicate_site_calls(lines: DataFrame) -> DataFrame:
         plain_number(F.get("_v", 2)).alias("dp"),
     ).where(F.col("gt").isNotNull())
     site = ["sample_id", "chrom", "pos", "ref", "alt"]
-    per_gt = calls.groupBy(*site, "gt").agg(F.count(F.lit(1)).alias("n"))
-    per_site = per_gt.groupBy(*site).agg(
-        F.sum("n").alias("n_calls"),
-        F.min_by("gt", F.struct(-F.col("n"), F.col("gt"))).alias("mode_gt"),
-    ).where("n_calls >= 2")
-    c, s = calls.alias("c"), per_site.alias("s")
-    joined = c.join(s, [F.col(f"c.{k}").eqNullSafe(F.col(f"s.{k}")) for k in site])
-    return joined.select(
-        *[F.col(f"c.{k}").alias(k) for k in site], "c.gt", "c.gq", "c.dp", "s.n_calls",
-        (F.col("c.gt") == F.col("s.mode_gt")).cast("double").alias("agrees"),
+    # Dealt by site once, which serves both windows.
+    at_site, alike = Window.partitionBy(*site), Window.partitionBy(*site, "gt")
+    counted = calls.repartition(*site).withColumn("_alike", F.count(F.lit(1)).over(alike))
+    most = F.min_by("gt", F.struct(-F.col("_alike"), F.col("gt"))).over(at_site)
+    judged = counted.select(
+        *site, "gt", "gq", "dp", F.count(F.lit(1)).over(at_site).alias("n_calls"),
+        (F.col("gt") == most).cast("double").alias("agrees"),
     )
+    return judged.where("n_calls >= 2")
 
 
 def genotype_quality_recalibration(lines: DataFrame, max_iter: int = 50) -> DataFrame:
@@ -116,9 +115,11 @@ def genotype_quality_recalibration(lines: DataFrame, max_iter: int = 50) -> Data
     ``n_calls``, ``observed_agreement``, ``reported_agreement`` (1 - 10^(-GQ/10))
     and ``fitted_agreement`` (the model's mean probability).
     """
-    calls = duplicate_site_calls(lines)
-    data = calls.select(
+    # Calls with equal numbers are one row with a weight, so the fit reads a small table again and again.
+    alike = duplicate_site_calls(lines).groupBy("gq", "dp", "agrees").agg(F.count(F.lit(1)).alias("n"))
+    data = materialize(alike, "agreement").select(
         "*",
+        F.col("n").cast("double").alias("_weight"),
         F.coalesce(F.col("gq"), F.lit(0.0)).alias("_gq"),
         F.log1p(F.greatest(F.coalesce(F.col("dp"), F.lit(0.0)), F.lit(0.0))).alias("_ldp"),
         F.col("gq").isNull().cast("double").alias("_gq_missing"),
@@ -127,18 +128,19 @@ def genotype_quality_recalibration(lines: DataFrame, max_iter: int = 50) -> Data
     assembled = VectorAssembler(
         inputCols=["_gq", "_ldp", "_gq_missing", "_dp_missing"], outputCol="features"
     ).transform(data)
-    if assembled.limit(1).count() == 0:
+    if assembled.isEmpty():
         # No site is reported twice: nothing to fit, no bins.
         fitted = assembled.withColumn("p", F.lit(None).cast("double"))
     else:
-        model = LogisticRegression(maxIter=max_iter, labelCol="agrees").fit(assembled)
+        model = LogisticRegression(maxIter=max_iter, labelCol="agrees", weightCol="_weight").fit(assembled)
         fitted = model.transform(assembled).withColumn(
             "p", F.get(vector_to_array("probability"), 1)
         )
     gq_bin = F.when(F.col("gq").isNotNull(), (F.floor(F.col("gq") / 10) * 10).try_cast("int"))
+    mean = lambda x: F.sum(x * F.col("n")) / F.sum(F.when(x.isNotNull(), F.col("n")))
     return fitted.groupBy(gq_bin.alias("gq_bin")).agg(
-        F.count(F.lit(1)).alias("n_calls"),
-        F.avg("agrees").alias("observed_agreement"),
-        F.avg(1 - F.pow(F.lit(10.0), -F.col("gq") / 10)).alias("reported_agreement"),
-        F.avg("p").alias("fitted_agreement"),
+        F.sum("n").alias("n_calls"),
+        mean(F.col("agrees")).alias("observed_agreement"),
+        mean(1 - F.pow(F.lit(10.0), -F.col("gq") / 10)).alias("reported_agreement"),
+        mean(F.col("p")).alias("fitted_agreement"),
     )
