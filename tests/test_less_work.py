@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from varcove.operators import structure
+from varcove.operators import flatten, structure
 from varcove.operators.models import duplicate_site_calls
+from varcove.schema import COHORT_KEYS
 
 LINES = "file_name string, line_no long, line string"
 
@@ -39,3 +40,10 @@ def test_calls_at_repeated_sites_are_read_once(spark, scratch):
     calls = duplicate_site_calls(spark.read.parquet(f"{scratch}/lines"))
     assert plan(calls).count("FileScan parquet") == 1
     assert sorted((r["gq"], r["n_calls"], r["agrees"]) for r in calls.collect()) == [(10.0, 3, 0.0), (30.0, 3, 1.0), (40.0, 3, 1.0)]
+
+
+def test_first_values_need_no_aggregation(spark):
+    rows = [record("a", 2, 5, "0/1:40"), record("a", 1, 5, ".:"), record("a", 3, 5, "1/1:10")]
+    wide = flatten.vcf_to_wide(spark.createDataFrame(rows, LINES), COHORT_KEYS)
+    assert "Aggregate" not in plan(wide)
+    assert [(r["gt"], r["gq"], r["dp"]) for r in wide.collect()] == [(".", "", "9")]

@@ -88,8 +88,8 @@ def info_keys_lower(info: Column) -> Column:
     Flags get a key no lookup can equal, since they carry no value; ``'.'`` is
     a lone flag, so it yields no values either.
     """
-    flags_marked = F.regexp_replace(info, r"(?<=^|;)[^;=]*(?=;|$)", _FLAG)
-    return F.split(F.lower(F.regexp_replace(flags_marked, "=[^;]*", "")), ";", -1)
+    key = lambda item: F.when(item.contains("="), F.lower(F.substring_index(item, "=", 1))).otherwise(F.lit(_FLAG))
+    return F.transform(info_items(info), key)
 
 
 def _as_column(key) -> Column:

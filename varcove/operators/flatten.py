@@ -1,14 +1,14 @@
 """From records to attributes: long form, key discovery, wide form, pivot.
 
 The wide form is built without exploding records: each record's first value
-per key is looked up inside the row, then one aggregation groups records by
-sample and site and keeps, per key, the value of the earliest record that has
-one. That is a single shuffle fed one row per record.
+per key is looked up inside the row, then records are sorted by sample, site and
+place, and per key the value of the earliest record that has one is kept. That is
+a single shuffle fed one row per record.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from varcove.functions.attributes import attribute_entries, record_values
@@ -80,12 +80,6 @@ def _record_values(records: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _first_by_order(keys: list[str], order: str) -> list[Column]:
-    return [
-        F.min_by(col(k), F.when(col(k).isNotNull(), F.col(order))).alias(k) for k in keys
-    ]
-
-
 def collect_keys(lines: DataFrame) -> list[str]:
     """Sorted distinct lower-cased keys present in the records: the columns of a wide table."""
     return [r.key for r in discover_attribute_keys(lines).select("key").orderBy("key").collect()]
@@ -99,10 +93,14 @@ def vcf_to_wide(lines: DataFrame, keys: list[str] | None = None) -> DataFrame:
     the keys present in the data become the columns, sorted.
     """
     keys = list(keys) if keys is not None else collect_keys(lines)
-    # Records are dealt to tasks before they are grouped: sorted and sent half grouped, each value
-    # would carry its record's place along.
-    per_record = _record_values(split_vcf_records(lines), keys).repartition(*IDENTITY_COLUMNS)
-    return per_record.groupBy(*IDENTITY_COLUMNS).agg(*_first_by_order(keys, "_ord"))
+    per_record = _record_values(split_vcf_records(lines), keys)
+    # Sorted once, a site's first values are read off in order; an aggregation would keep and
+    # compare the record's place for every key.
+    in_order = Window.partitionBy(*IDENTITY_COLUMNS).orderBy("_ord")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first = [F.first(col(k), ignorenulls=True).over(whole).alias(k) for k in keys]
+    rows = per_record.select(*IDENTITY_COLUMNS, F.row_number().over(in_order).alias("_row"), *first)
+    return rows.where("_row = 1").drop("_row")
 
 
 def pivot_attributes(long: DataFrame, keys: list[str] = COHORT_KEYS) -> DataFrame:
