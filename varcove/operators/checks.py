@@ -6,6 +6,8 @@ run inside each row with higher-order functions, so they need no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +22,14 @@ PROBLEM_CODES = [
 ]
 
 
-def _has_repeat(keys):
-    lowered = F.transform(keys, lambda k: F.lower(k))
-    return F.size(F.array_distinct(lowered)) < F.size(lowered)
+def _has_repeat(items: Column, key: Callable[[Column], Column]) -> Column:
+    """Whether two of ``items`` have the same ``key`` after lower-casing."""
+    return F.size(F.array_distinct(F.transform(items, lambda x: F.lower(key(x))))) < F.size(items)
+
+
+def bad_position(pos: Column) -> Column:
+    """True unless the text is a whole number above 0."""
+    return F.coalesce(~pos.rlike("^[0-9]+$"), F.lit(True)) | (pos.try_cast("decimal(38,0)") == 0)
 
 
 def record_problems(records: DataFrame) -> DataFrame:
@@ -33,19 +40,18 @@ def record_problems(records: DataFrame) -> DataFrame:
         F.split(fmt, ":", -1).alias("fkeys"),
         F.split(sample, ":", -1).alias("fvals"),
     )
+    empty_item = info.endswith("=") | info.contains("=;")
+    empty_format_value = sample.startswith(":") | sample.endswith(":") | sample.contains("::")
 
     def codes(p: Column) -> Column:
         items, fkeys, fvals = p["items"], p["fkeys"], p["fvals"]
-        info_keys = F.transform(items, lambda x: F.substring_index(x, "=", 1))
         checks = {
             "few_fields": F.col("n_fields") < 8,
-            "bad_pos": F.coalesce(~pos.rlike("^[0-9]+$"), F.lit(True))
-            | (pos.try_cast("decimal(38,0)") == 0),
+            "bad_pos": bad_position(pos),
             "info_dot": info == ".",
-            "empty_value": F.exists(items, lambda x: x.endswith("="))
-            | (fmt.isNotNull() & F.exists(fvals, lambda v: v == "")),
-            "extra_equals": F.exists(items, lambda x: F.size(F.split(x, "=", -1)) > 2),
-            "repeated_key": _has_repeat(info_keys) | _has_repeat(fkeys),
+            "empty_value": empty_item | (fmt.isNotNull() & empty_format_value),
+            "extra_equals": info.rlike("=[^;]*="),
+            "repeated_key": _has_repeat(items, lambda x: F.substring_index(x, "=", 1)) | _has_repeat(fkeys, lambda k: k),
             "no_sample": fmt.isNotNull() & sample.isNull(),
             "format_length": fmt.isNotNull() & sample.isNotNull()
             & (F.size(fkeys) != F.size(fvals)),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from varcove.functions.records import cohort_sample_id
 from varcove.functions.text import trimmed_or_null
-from varcove.operators.checks import record_problems, validate_records
+from varcove.operators.checks import bad_position, record_problems
 from varcove.operators.conform import conform_to_cohort
 from varcove.operators.flatten import vcf_to_wide
 from varcove.operators.reports import count_by_sample
@@ -75,8 +75,8 @@ def ingest_vcf(lines: DataFrame, cohort: CohortTable, load_id: str | None = None
 
 def check_batch_parses(lines: DataFrame) -> None:
     """Raise BatchError when a record lacks fields or a position, as text of another kind does."""
-    broken = F.arrays_overlap("problems", F.array(F.lit("few_fields"), F.lit("bad_pos")))
-    found = validate_records(lines).where(broken).limit(5).collect()
+    broken = split_vcf_records(lines, keep_line=True).where((F.col("n_fields") < 8) | bad_position(F.col("pos")))
+    found = record_problems(broken).select("file_name", "line_no", "problems").limit(5).collect()
     if found:
         shown = ", ".join(f"{r.file_name!r} line {r.line_no}: {', '.join(r.problems)}" for r in found)
         raise BatchError(f"records that do not parse: {shown}")
