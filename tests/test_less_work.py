@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from varcove.operators import flatten, structure
 from varcove.operators.models import duplicate_site_calls
-from varcove.schema import COHORT_KEYS
+from varcove.plans import ingest
+from varcove.schema import COHORT_COLUMNS, COHORT_KEYS
 
 LINES = "file_name string, line_no long, line string"
 
@@ -47,3 +49,15 @@ def test_first_values_need_no_aggregation(spark):
     wide = flatten.vcf_to_wide(spark.createDataFrame(rows, LINES), COHORT_KEYS)
     assert "Aggregate" not in plan(wide)
     assert [(r["gt"], r["gq"], r["dp"]) for r in wide.collect()] == [(".", "", "9")]
+
+
+def test_only_files_of_blocked_samples_are_flattened(spark, monkeypatch):
+    lines = spark.createDataFrame([record(s, 1, 5, "0/1:40") for s in ("held", "changed", "new")], LINES)
+    cohort = ingest.batch_rows(lines.where("file_name <> 'new.vcf'"))
+    changed = F.when(F.col("sample_id") == "changed", "99").otherwise(F.col("gq"))
+    cohort = cohort.withColumn("gq", changed).union(cohort.where("sample_id = 'held'").withColumn("sample_id", F.lit("older")))
+    flattened, whole = [], ingest.batch_rows
+    monkeypatch.setattr(ingest, "batch_rows", lambda some: flattened.append(some) or whole(some))
+    got = ingest.blocked_samples(lines, cohort.select(*COHORT_COLUMNS)).collect()
+    assert sorted(map(tuple, got)) == [("changed", 1, 1, False), ("held", 1, 1, True)]
+    assert {r["file_name"] for r in flattened[0].collect()} == {"held.vcf", "changed.vcf"}

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from varcove.functions.records import cohort_sample_id
 from varcove.functions.text import trimmed_or_null
 from varcove.operators.checks import bad_position, record_problems
+from varcove.operators.compare import blocked_samples_report
 from varcove.operators.conform import conform_to_cohort
 from varcove.operators.flatten import vcf_to_wide
+from varcove.operators.merge import rows_of_samples, sample_ids
 from varcove.operators.reports import count_by_sample
 from varcove.plans.cohort import CohortTable
 from varcove.schema import COHORT_KEYS, IDENTITY_COLUMNS, SITE_COLUMNS
@@ -46,12 +48,23 @@ def batch_summary(lines: DataFrame) -> DataFrame:
     return rows.select("sample_id", *sites, "found").distinct().groupBy("sample_id", "found").agg(F.count("*").alias("n"))
 
 
-def rows_of_new_samples(lines: DataFrame, ids: DataFrame) -> DataFrame:
+def rows_of_files(lines: DataFrame, ids: DataFrame) -> DataFrame:
     """Cohort rows of only those files whose sample is one of ``ids``."""
     keyed = lines.withColumn("_sample", cohort_sample_id(F.col("file_name")))
     return batch_rows(keyed.join(ids.select(F.col("sample_id").alias("_sample")), "_sample", "left_semi").drop("_sample"))
 
 
+def blocked_samples(lines: DataFrame, cohort_rows: DataFrame) -> DataFrame:
+    """Batch samples that the cohort already holds, and whether their content changed.
+
+    Only files of such samples are flattened, and only cohort rows of samples with a
+    file in the batch are compared.
+    """
+    files = lines.select("file_name").distinct().select(cohort_sample_id(F.col("file_name")).alias("sample_id"))
+    batch = rows_of_files(lines, sample_ids(cohort_rows))
+    return blocked_samples_report(batch, rows_of_samples(cohort_rows, files))
+
+
 def ingest_vcf(lines: DataFrame, cohort: CohortTable, load_id: str | None = None) -> DataFrame:
     """Add every sample of the batch that the cohort does not hold yet.
 
@@ -69,7 +82,7 @@ def ingest_vcf(lines: DataFrame, cohort: CohortTable, load_id: str | None = None
     cohort.set_aside(malformed.select("found.file_name", "found.line_no", "sample_id", "found.problems"), load_id)
     counts = summary.where("found IS NULL").select("sample_id", F.col("n").alias("cnt"))
     ids = counts.select(trimmed_or_null(F.col("sample_id")).alias("sample_id")).distinct()
-    cohort.load_new_samples(ids, lambda new: rows_of_new_samples(lines, new), load_id)
+    cohort.load_new_samples(ids, lambda new: rows_of_files(lines, new), load_id)
     return cohort.keep_report(counts, load_id)
 
 
