@@ -56,7 +56,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace secret values in the texts."""
-    found = scan_secrets(docs, redact=True)
+    found = scan_secrets(docs, redact=True, file_cols=["source", "lang"])
     changed = F.when(F.size("secrets") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")).alias("n_chars")
     return found.select(*[changed if c == "n_chars" else F.col(f"`{c}`") for c in docs.columns])
 
