@@ -9,9 +9,11 @@ have nothing left to merge leave the matrix.
 from __future__ import annotations
 
 import base64
+import hashlib
 import heapq
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varcove.llm.hashing import concatenated_ranges, lists
-from varcove.llm.units import UnitEncoder
+from varcove.llm.units import MOST_UNITS, UnitEncoder, kept_in_worker, strings
 from varcove.sources.tables import read_table
 
 #: How texts are split before merging; merges never cross these pieces.
@@ -28,6 +30,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 NONE = np.int32(2**31 - 1)
 LONG_PIECE = 256
 MATRIX_CELLS = 4_000_000
+#: Units whose ids a Python worker remembers from one task to the next.
+KEPT_UNITS = 600_000
 
 
 class Vocabulary:
@@ -42,6 +46,7 @@ class Vocabulary:
         self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
         self.lengths = np.array([len(t) for t in tokens], np.int64)
         self.starts = np.cumsum(self.lengths) - self.lengths
+        self.digest = hashlib.sha256(self.lengths.tobytes() + self.bytes.tobytes()).digest()
         pairs = [
             (ranks[token[:i]] << 32 | ranks[token[i:]], rank)
             for token, rank in ranks.items()
@@ -86,9 +91,9 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
-def merge_rows(matrix: np.ndarray, lengths: np.ndarray, vocabulary: Vocabulary) -> list[np.ndarray]:
-    """The ids left in each row of ``matrix`` when no pair can be merged."""
-    done: list[np.ndarray] = [None] * len(matrix)
+def merge_rows(matrix: np.ndarray, lengths: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """The ids left when no pair of a row of ``matrix`` can be merged, row after row, and their number in each."""
+    done, left = np.zeros_like(matrix), np.zeros(len(matrix), np.int64)
     rows = np.arange(len(matrix))
     ranks = np.full((len(matrix), max(matrix.shape[1] - 1, 1)), NONE, np.int32)
     if matrix.shape[1] > 1:
@@ -99,8 +104,8 @@ def merge_rows(matrix: np.ndarray, lengths: np.ndarray, vocabulary: Vocabulary)
         least = ranks[np.arange(len(rows)), at]
         open_ = least < NONE
         if not open_.all():
-            for i in np.flatnonzero(~open_).tolist():
-                done[rows[i]] = matrix[i, : lengths[i]].copy()
+            closed = rows[~open_]
+            done[closed, : matrix.shape[1]], left[closed] = matrix[~open_], lengths[~open_]
             rows, matrix, ranks, lengths, at, least = (x[open_] for x in (rows, matrix, ranks, lengths, at, least))
             if not len(rows):
                 break
@@ -118,7 +123,7 @@ def merge_rows(matrix: np.ndarray, lengths: np.ndarray, vocabulary: Vocabulary)
             ranks[row[real], i[real]] = vocabulary.pair_ranks(matrix[row[real], i[real]], matrix[row[real], i[real] + 1])
             past = (i >= 0) & (i + 1 >= lengths) & (i < ranks.shape[1])
             ranks[row[past], i[past]] = NONE
-    return done
+    return done[np.arange(done.shape[1]) < left[:, None]], left
 
 
 def merge_long(piece: bytes, vocabulary: Vocabulary) -> np.ndarray:
@@ -148,16 +153,17 @@ def merge_long(piece: bytes, vocabulary: Vocabulary) -> np.ndarray:
     return np.array([t for t, a in zip(ids, alive) if a], np.int32)
 
 
-def encode_pieces(pieces: list[bytes], vocabulary: Vocabulary) -> list[np.ndarray]:
-    """Token ids of each piece."""
-    out: list[np.ndarray] = [None] * len(pieces)
+def encode_pieces(pieces: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all pieces, one piece after the other, and the number of each one's ids."""
     sizes = np.array([len(p) for p in pieces], np.int64)
     order = np.argsort(sizes, kind="stable")
+    ids, counts = [np.empty(0, np.int32)], [np.empty(0, np.int64)]  # in that order
     at = 0
     while at < len(order):
         least = int(sizes[order[at]])
         if least > LONG_PIECE:
-            out[order[at]] = merge_long(pieces[order[at]], vocabulary)
+            ids.append(merge_long(pieces[order[at]], vocabulary))
+            counts.append(np.array([len(ids[-1])]))
             at += 1
             continue
         width = min(LONG_PIECE, least + least // 4)
@@ -167,23 +173,40 @@ def encode_pieces(pieces: list[bytes], vocabulary: Vocabulary) -> list[np.ndarra
         matrix = np.zeros((len(own), width), np.int32)
         inside = np.arange(width) < sizes[own][:, None]
         matrix[inside] = vocabulary.single[np.frombuffer(b"".join(pieces[i] for i in own.tolist()), np.uint8)]
-        for i, ids in zip(own.tolist(), merge_rows(matrix, sizes[own], vocabulary)):
-            out[i] = ids
+        merged, left = merge_rows(matrix, sizes[own], vocabulary)
+        ids.append(merged)
+        counts.append(left)
         at = to
-    return out
+    ids, counts = np.concatenate(ids), np.concatenate(counts)
+    back = np.argsort(order)
+    return ids[concatenated_ranges((np.cumsum(counts) - counts)[back], counts[back])], counts[back]
 
 
-def unit_encoder(vocabulary: Vocabulary, pattern: str = PATTERN) -> UnitEncoder:
+class PieceEncoder(UnitEncoder):
     """An encoder of texts that splits units by ``pattern`` and merges each distinct piece once."""
-    split = regex.compile(pattern)
 
-    def encode_units(units: list[str]) -> list[np.ndarray]:
-        known: dict[str, int] = {}
-        places = [[known.setdefault(p, len(known)) for p in split.findall(u)] for u in units]
-        coded = encode_pieces([p.encode() for p in known], vocabulary)
-        return [coded[p[0]] if len(p) == 1 else np.concatenate([coded[i] for i in p]) for p in places]
+    def __init__(self, vocabulary: Vocabulary, pattern: str = PATTERN, most_units: int = MOST_UNITS) -> None:
+        super().__init__(None, most_units)
+        self.vocabulary, self.split = vocabulary, regex.compile(pattern)
 
-    return UnitEncoder(encode_units)
+    def encode_all(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [self.split.findall(u) for u in units]
+        pieces = pa.array(chain.from_iterable(found), pa.large_string()).dictionary_encode()
+        ids, sizes = encode_pieces([p.encode() for p in strings(pieces.dictionary)], self.vocabulary)
+        used, starts = pieces.indices.to_numpy(), np.cumsum(sizes) - sizes
+        upto = np.append(0, np.cumsum(sizes[used]))[np.cumsum([0, *map(len, found)])]
+        return ids[concatenated_ranges(starts[used], sizes[used])], np.diff(upto)
+
+
+def unit_encoder(vocabulary: Vocabulary, pattern: str = PATTERN, most_units: int = MOST_UNITS) -> UnitEncoder:
+    """An encoder of texts by the ids of ``vocabulary``."""
+    return PieceEncoder(vocabulary, pattern, most_units)
+
+
+def worker_encoder(vocabulary: Vocabulary, pattern: str = PATTERN) -> UnitEncoder:
+    """The encoder of this Python worker, which remembers units between tasks."""
+    key = ("token ids", pattern, vocabulary.digest)
+    return kept_in_worker(key, lambda: unit_encoder(vocabulary, pattern, KEPT_UNITS))
 
 
 def _add_column(docs: DataFrame, source: str, name: str, kind: str, maker) -> DataFrame:
@@ -212,7 +235,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", pat
     shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(ranks))
 
     def maker():
-        encoder = unit_encoder(shared.value, pattern)
+        encoder = worker_encoder(shared.value, pattern)
         return lambda texts: encoder(texts.to_pylist())
 
     return _add_column(docs, text_col, "ids", "array<int>", maker)
@@ -227,8 +250,8 @@ def count_tokens(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text
     shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(ranks))
 
     def maker():
-        encoder = unit_encoder(shared.value, pattern)
-        return lambda texts: encoder(texts.to_pylist()).value_lengths().cast(pa.int64())
+        encoder = worker_encoder(shared.value, pattern)
+        return lambda texts: encoder.count(texts.to_pylist())
 
     return _add_column(docs, text_col, "n_tokens", "long", maker)
 

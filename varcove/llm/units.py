@@ -13,6 +13,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from varcove.llm.hashing import concatenated_ranges
 
@@ -34,12 +35,17 @@ def kept_in_worker(key: Hashable, make: Callable[[], Any]) -> Any:
     return _kept[key]
 
 
+def strings(column: pa.Array) -> list[str]:
+    """The strings of an Arrow column, faster than ``to_pylist`` makes them."""
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
 def _starts_with_more_space(units: list[str]) -> np.ndarray:
     return np.array([u[:1] == " " and (len(u) == 1 or u[1].isspace()) for u in units], bool)
 
 
 class Units:
-    """Numbers the distinct units of texts, in the order in which they are met."""
+    """Numbers the distinct units of texts; a new one gets the next number."""
 
     def __init__(self) -> None:
         self.known: dict[str, int] = {}
@@ -59,21 +65,19 @@ class Units:
     def places(self, texts: list[str | None]) -> tuple[list[np.ndarray], list[str]]:
         """The numbers of each text's units, and the units that are new; none for a null or empty text."""
         known, before = self.known, len(self.known)
-
-        class Places(dict):
-            def __missing__(self, word: str) -> int:
-                self[word] = at = known.setdefault(" " + word, len(known))
-                return at
-
-        after_space = Places()
-        places = []
-        for text in texts:
-            if not text:
-                places.append(np.empty(0, np.int64))
-                continue
-            first, *rest = text.split(" ")
-            own = np.fromiter(map(after_space.__getitem__, rest), np.int64, len(rest))
-            places.append(np.append(known.setdefault(first, len(known)), own) if first else own)
+        number = lambda unit: known.setdefault(unit, len(known))
+        split = pc.split_pattern(pa.array([t or None for t in texts], pa.large_string()), " ")
+        words, ends = split.flatten(), np.cumsum(np.append(0, pc.list_value_length(split).fill_null(0).to_numpy()))
+        starts = ends[:-1][np.diff(ends) > 0]
+        after_space = np.ones(len(words), bool)
+        after_space[starts] = False
+        # Each distinct word is looked up once; a text's first one has no space before it.
+        later = words.filter(pa.array(after_space)).dictionary_encode()
+        numbers = np.empty(len(words), np.int64)
+        distinct = np.array([number(" " + w) for w in strings(later.dictionary)], np.int64)
+        numbers[after_space] = distinct[later.indices.to_numpy()]
+        numbers[starts] = [number(w) if w else -1 for w in strings(words.take(pa.array(starts)))]
+        places = [numbers[i + (i < j and numbers[i] < 0) : j] for i, j in zip(ends[:-1].tolist(), ends[1:].tolist())]
         # A space beside other white space may belong to a longer token; such texts are cut with care.
         self.odd = np.append(self.odd, _starts_with_more_space(self._new_after(before)))
         for i, own in enumerate(places):
@@ -103,16 +107,31 @@ class UnitEncoder:
         self.sizes, self.uses = self.sizes[kept], self.uses[kept] // 2
         self.units.keep(kept)
 
-    def __call__(self, texts: list[str | None]) -> pa.ListArray:
-        """The ids of each text as an Arrow array of lists; none for a null or empty text."""
+    def encode_all(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``units``, one unit after the other, and the number of each one's ids."""
+        coded = self.encode(units)
+        return np.concatenate(coded), np.array([len(c) for c in coded], np.int64)
+
+    def _places(self, texts: list[str | None]) -> list[np.ndarray]:
+        """The numbers of each text's units, once the ids of new ones are known."""
         if len(self.units) > self.most_units:
             self._forget_seldom_used()
         places, names = self.units.places(texts)
-        coded = self.encode(names) if names else []
-        self.sizes = np.append(self.sizes, np.array([len(c) for c in coded], np.int64))
-        self.flat = np.concatenate([self.flat, *coded]).astype(np.int32, copy=False)
-        self.uses = np.append(self.uses, np.zeros(len(coded), np.int64))
+        if names:
+            ids, sizes = self.encode_all(names)
+            self.sizes = np.append(self.sizes, sizes)
+            self.flat = np.append(self.flat, ids.astype(np.int32, copy=False))
+            self.uses = np.append(self.uses, np.zeros(len(names), np.int64))
         self.uses += np.bincount(np.concatenate([*places, np.empty(0, np.int64)]), minlength=len(self.uses))
+        return places
+
+    def count(self, texts: list[str | None]) -> pa.Array:
+        """The number of ids of each text, without laying them out."""
+        return pa.array([int(self.sizes[own].sum()) for own in self._places(texts)], pa.int64())
+
+    def __call__(self, texts: list[str | None]) -> pa.ListArray:
+        """The ids of each text as an Arrow array of lists; none for a null or empty text."""
+        places = self._places(texts)
         starts = np.cumsum(self.sizes) - self.sizes
         ids, ends = [np.empty(0, np.int32)], [0]
         for at in range(0, len(places), 100):  # small steps keep the arrays in the processor's cache
