@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from varcove.functions.attributes import record_values
 from varcove.operators import flatten, structure
 from varcove.operators.models import duplicate_site_calls
 from varcove.plans import ingest
@@ -61,3 +62,17 @@ def test_only_files_of_blocked_samples_are_flattened(spark, monkeypatch):
     got = ingest.blocked_samples(lines, cohort.select(*COHORT_COLUMNS)).collect()
     assert sorted(map(tuple, got)) == [("changed", 1, 1, False), ("held", 1, 1, True)]
     assert {r["file_name"] for r in flattened[0].collect()} == {"held.vcf", "changed.vcf"}
+
+
+def test_each_key_is_looked_up_in_a_column_of_its_own(spark):
+    # Made-up fields: flags, repeats, missing and surplus values, and keys found in both fields.
+    cases = [
+        ("DP=1=2;dp=3;DB;AF=", "GT:DP:GQ", "0/1:9"), (".", "DP:DB", "7:8:9"), (None, "Gt", None), ("DB;GQ=a:b", None, "1"), (";=5;gq=4", "AF", ""),
+    ]
+    rows = spark.createDataFrame(cases, "info string, format string, sample string")
+    keys = ["dp", "db", "gt", "gq", "af"]
+    values = record_values(F.col("info"), F.col("format"), F.col("sample"), keys)
+    found = rows.select(*[v.alias(k) for k, v in zip(keys, values)]).collect()
+    assert [tuple(r) for r in found] == [
+        ("1", None, "0/1", None, ""), ("7", "8", None, None, None), (None,) * 5, (None, None, None, "a:b", None), (None, None, None, "4", ""),
+    ]

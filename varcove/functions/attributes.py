@@ -8,8 +8,7 @@ sample's ':'-separated values; a key with no value is dropped and surplus values
 are ignored. FORMAT values are never split again.
 
 The helpers work inside one row, so attributes are looked up without exploding
-records into one row per attribute. ``record_values`` finds many keys at once
-with code-generated string and array functions inside a single lambda.
+records into one row per attribute. ``record_values`` finds many keys at once.
 """
 
 from __future__ import annotations
@@ -73,72 +72,21 @@ def valued(entries: Column) -> Column:
     return F.filter(entries, lambda e: e["value"].isNotNull())
 
 
-# Stands in for the key of an INFO flag (an item without '='), which has no value.
-_FLAG = "\u0000"
+def record_values(info: Column, fmt: Column, sample: Column, keys: list[str]) -> list[Column]:
+    """The first non-null value of each of ``keys`` (INFO, then FORMAT), one column per key.
 
+    Keys are compared as ``key=``, so an INFO flag, which has no value, equals none. A
+    FORMAT key's later repeat sits further right, so when its first occurrence lacks a
+    value every later one does too.
 
-def info_items(info: Column) -> Column:
-    """The INFO field split on ';' (null for a null field)."""
-    return F.split(info, ";", -1)
-
-
-def info_keys_lower(info: Column) -> Column:
-    """Lower-cased key of every INFO item, aligned with ``info_items``.
-
-    Flags get a key no lookup can equal, since they carry no value; ``'.'`` is
-    a lone flag, so it yields no values either.
-    """
-    key = lambda item: F.when(item.contains("="), F.lower(F.substring_index(item, "=", 1))).otherwise(F.lit(_FLAG))
-    return F.transform(info_items(info), key)
-
-
-def _as_column(key) -> Column:
-    return key if isinstance(key, Column) else F.lit(key)
-
-
-def info_value(items: Column, keys_lower: Column, key) -> Column:
-    """Value of the first INFO item with ``key`` and a '=': text up to any second '='.
-
-    ``key`` is a string or a string column; a missing key gives null.
-    """
-    position = F.array_position(keys_lower, _as_column(key))
-    item = F.get(items, (position - 1).cast("int"))
-    return F.substring_index(F.substring_index(item, "=", 2), "=", -1)
-
-
-def format_value(format_keys_lower: Column, sample_values: Column, key) -> Column:
-    """Value paired with the first FORMAT key equal to ``key`` (keys pre-lowered).
-
-    A later repeat of the key sits further right, so when the first occurrence
-    lacks a value every later one does too. A missing key gives null.
-    """
-    position = F.array_position(format_keys_lower, _as_column(key))
-    return F.get(sample_values, (position - 1).cast("int"))
-
-
-def record_values(info: Column, fmt: Column, sample: Column, keys: list[str]) -> Column:
-    """Array of the first non-null value of each of ``keys`` (INFO, then FORMAT).
-
-    The split fields are built once per record as the single element of an
-    outer ``transform``, so the optimizer cannot copy their computation into
-    the per-key lookups.
+    Select the columns straight from the fields. The split fields are then computed once per
+    record, and the ``transform`` among them keeps the lookups in many small compiled methods;
+    without it all of them would share one too large for the JIT.
     """
-    parts = F.array(
-        F.struct(
-            info_items(info).alias("items"),
-            info_keys_lower(info).alias("ikeys"),
-            F.split(F.lower(fmt), ":", -1).alias("fkeys"),
-            F.split(sample, ":", -1).alias("fvals"),
-        )
-    )
-    wanted = F.array(*[F.lit(k) for k in keys])
-    per_record = F.transform(
-        parts,
-        lambda p: F.transform(
-            wanted,
-            lambda k: F.coalesce(
-                info_value(p["items"], p["ikeys"], k), format_value(p["fkeys"], p["fvals"], k)
-            ),
-        ),
-    )
-    return F.get(per_record, 0)
+    none = F.array().cast("array<string>")
+    info_keys = F.split(F.lower(F.regexp_replace(info, "=[^;]*", "=")), ";", -1)
+    info_values = F.transform(F.split(info, ";", -1), lambda x: F.substring_index(F.substring_index(x, "=", 2), "=", -1))
+    format_keys = F.split(F.concat(F.replace(F.lower(fmt), F.lit(":"), F.lit("=:")), F.lit("=")), ":", -1)
+    all_keys = F.concat(F.coalesce(info_keys, none), F.coalesce(format_keys, none))
+    values = F.concat(F.coalesce(info_values, none), F.coalesce(F.split(sample, ":", -1), none))
+    return [F.get(values, (F.array_position(all_keys, F.lit(f"{k}=")) - 1).cast("int")) for k in keys]

@@ -6,8 +6,6 @@ run inside each row with higher-order functions, so they need no shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +20,8 @@ PROBLEM_CODES = [
 ]
 
 
-def _has_repeat(items: Column, key: Callable[[Column], Column]) -> Column:
-    """Whether two of ``items`` have the same ``key`` after lower-casing."""
-    return F.size(F.array_distinct(F.transform(items, lambda x: F.lower(key(x))))) < F.size(items)
+def _has_repeat(items: Column) -> Column:
+    return F.size(F.array_distinct(items)) < F.size(items)
 
 
 def bad_position(pos: Column) -> Column:
@@ -35,23 +32,25 @@ def bad_position(pos: Column) -> Column:
 def record_problems(records: DataFrame) -> DataFrame:
     """Records (with ``n_fields``) plus ``problems``, a sorted array of codes."""
     info, fmt, sample, pos = F.col("info"), F.col("format"), F.col("sample"), F.col("pos")
+    info_keys = F.split(F.lower(F.regexp_replace(info, "=[^;]*", "")), ";", -1)
     parsed = F.struct(
-        F.when(info.isNotNull() & (info != "."), F.split(info, ";", -1)).alias("items"),
-        F.split(fmt, ":", -1).alias("fkeys"),
+        F.when(info.isNotNull() & (info != "."), info_keys).alias("ikeys"),
+        # No field holds a tab, and unlike ':' it never changes how the letters around it are lower-cased.
+        F.split(F.lower(F.translate(fmt, ":", "\t")), "\t", -1).alias("fkeys"),
         F.split(sample, ":", -1).alias("fvals"),
     )
     empty_item = info.endswith("=") | info.contains("=;")
     empty_format_value = sample.startswith(":") | sample.endswith(":") | sample.contains("::")
 
     def codes(p: Column) -> Column:
-        items, fkeys, fvals = p["items"], p["fkeys"], p["fvals"]
+        ikeys, fkeys, fvals = p["ikeys"], p["fkeys"], p["fvals"]
         checks = {
             "few_fields": F.col("n_fields") < 8,
             "bad_pos": bad_position(pos),
             "info_dot": info == ".",
             "empty_value": empty_item | (fmt.isNotNull() & empty_format_value),
             "extra_equals": info.rlike("=[^;]*="),
-            "repeated_key": _has_repeat(items, lambda x: F.substring_index(x, "=", 1)) | _has_repeat(fkeys, lambda k: k),
+            "repeated_key": _has_repeat(ikeys) | _has_repeat(fkeys),
             "no_sample": fmt.isNotNull() & sample.isNull(),
             "format_length": fmt.isNotNull() & sample.isNotNull()
             & (F.size(fkeys) != F.size(fvals)),

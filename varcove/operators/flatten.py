@@ -63,21 +63,10 @@ def discover_attribute_keys(lines: DataFrame) -> DataFrame:
 
 
 def _record_values(records: DataFrame, keys: list[str]) -> DataFrame:
-    """Per record: identity, order and the first non-null value of each key.
-
-    All keys are looked up in one array expression (code-generated string and
-    array functions inside one lambda); 24 separate lookup columns would make a
-    generated method too large for the JIT to compile.
-    """
+    """Per record: identity, order and the first non-null value of each key."""
     values = record_values(F.col("info"), F.col("format"), F.col("sample"), keys)
-    with_values = records.select(
-        *IDENTITY_COLUMNS, F.struct("line_no", "file_name").alias("_ord"), values.alias("_values")
-    )
-    return with_values.select(
-        *IDENTITY_COLUMNS,
-        "_ord",
-        *[F.get(F.col("_values"), i).alias(k) for i, k in enumerate(keys)],
-    )
+    place = F.struct("line_no", "file_name").alias("_ord")
+    return records.select(*IDENTITY_COLUMNS, place, *[v.alias(k) for k, v in zip(keys, values)])
 
 
 def collect_keys(lines: DataFrame) -> list[str]:

@@ -88,7 +88,7 @@ def duplicate_site_calls(lines: DataFrame) -> DataFrame:
     """
     records = split_vcf_records(lines)
     values = record_values(F.col("info"), F.col("format"), F.col("sample"), ["gt", "gq", "dp"])
-    with_values = records.select("sample_id", "chrom", "pos", "ref", "alt", values.alias("_v"))
+    with_values = records.select("sample_id", "chrom", "pos", "ref", "alt", F.array(*values).alias("_v"))
     calls = with_values.select(
         "sample_id", "chrom", "pos", "ref", "alt",
         F.get("_v", 0).alias("gt"),
