@@ -17,6 +17,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,10 @@ LONG_PIECE = 256
 MATRIX_CELLS = 4_000_000
 #: Units whose ids a Python worker remembers from one task to the next.
 KEPT_UNITS = 600_000
+#: The same for workers that lay out ids, as they hold these beside the texts.
+KEPT_WITH_IDS = 200_000
+#: Bytes of text, or token ids, that a worker handles at once; what it needs besides grows with them.
+PART_SIZE = 1_000_000
 
 
 class Vocabulary:
@@ -203,10 +208,24 @@ def unit_encoder(vocabulary: Vocabulary, pattern: str = PATTERN, most_units: int
     return PieceEncoder(vocabulary, pattern, most_units)
 
 
-def worker_encoder(vocabulary: Vocabulary, pattern: str = PATTERN) -> UnitEncoder:
+def worker_encoder(vocabulary: Vocabulary, pattern: str = PATTERN, most_units: int = KEPT_UNITS) -> UnitEncoder:
     """The encoder of this Python worker, which remembers units between tasks."""
-    key = ("token ids", pattern, vocabulary.digest)
-    return kept_in_worker(key, lambda: unit_encoder(vocabulary, pattern, KEPT_UNITS))
+    key = ("token ids", pattern, vocabulary.digest, most_units)
+    return kept_in_worker(key, lambda: unit_encoder(vocabulary, pattern, most_units))
+
+
+def parts(column: pa.Array, most: int = PART_SIZE) -> Iterator[tuple[int, int]]:
+    """Start and number of the rows of each part of a column of strings or lists.
+
+    A part holds up to ``most`` bytes or list items, or a single row that has more.
+    """
+    length = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
+    upto = np.cumsum(np.append(0, length(column).fill_null(0).to_numpy()), dtype=np.int64)
+    at = 0
+    while at < len(column):
+        to = max(at + 1, int(np.searchsorted(upto, upto[at] + most, "right")) - 1)
+        yield at, to - at
+        at = to
 
 
 def _add_column(docs: DataFrame, source: str, name: str, kind: str, maker) -> DataFrame:
@@ -217,8 +236,8 @@ def _add_column(docs: DataFrame, source: str, name: str, kind: str, maker) -> Da
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         make = maker()
         for batch in batches:
-            for at in range(0, batch.num_rows, 4000):
-                part = batch.slice(at, 4000)
+            for at, size in parts(batch.column("source")):
+                part = batch.slice(at, size)
                 yield pa.RecordBatch.from_arrays([part.column("row"), make(part.column("source"))], ["row", name])
 
     result = rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, {name} {kind}")
@@ -235,7 +254,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", pat
     shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(ranks))
 
     def maker():
-        encoder = worker_encoder(shared.value, pattern)
+        encoder = worker_encoder(shared.value, pattern, KEPT_WITH_IDS)
         return lambda texts: encoder(texts.to_pylist())
 
     return _add_column(docs, text_col, "ids", "array<int>", maker)

@@ -55,7 +55,7 @@ class Units:
         return len(self.known)
 
     def _new_after(self, before: int) -> list[str]:
-        return list(islice(self.known, before, None))
+        return list(islice(reversed(self.known), len(self.known) - before))[::-1]
 
     def keep(self, kept: np.ndarray) -> None:
         """Forget all units but those marked in ``kept``, which are numbered anew."""
